@@ -12,8 +12,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradewind.plans import customers, model, sales
+from tradewind.plans import customers, delivery, model, quality, sales
 from tradewind.sources.marketplace import Marketplace
+from tradewind.sources.schemas import RAW_TABLES
 
 # The exports cover purchases up to the end of 2023; recency is measured from the next day.
 REPORT_AS_OF = dt.date(2024, 1, 1)
@@ -217,3 +218,84 @@ def first_purchase_category(spark: SparkSession, source_dir: str) -> DataFrame:
 def category_pair_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
     m = Marketplace(spark, source_dir)
     return customers.category_pair_affinity(_item_fact(m), _products(m))
+
+
+# --- quality ----------------------------------------------------------------
+
+
+def _raw_tables(m: Marketplace) -> dict[str, DataFrame]:
+    return {name: m.table(name) for name in RAW_TABLES}
+
+
+def order_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.order_completeness(Marketplace(spark, source_dir).shop_orders)
+
+
+def invalid_purchase_timestamps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.invalid_purchase_timestamps(Marketplace(spark, source_dir).shop_orders)
+
+
+def order_milestone_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.order_milestone_consistency(Marketplace(spark, source_dir).shop_orders)
+
+
+def order_status_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = Marketplace(spark, source_dir)
+    return quality.order_status_funnel(m.shop_orders, m.order_items, m.order_payments)
+
+
+def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = Marketplace(spark, source_dir)
+    return quality.payment_reconciliation(m.shop_orders, m.order_items, m.order_payments)
+
+
+def category_translation_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = Marketplace(spark, source_dir)
+    return quality.category_translation_coverage(m.products, m.category_names)
+
+
+def duplicate_row_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.duplicate_row_report(_raw_tables(Marketplace(spark, source_dir)))
+
+
+def orphan_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.orphan_key_report(_raw_tables(Marketplace(spark, source_dir)))
+
+
+def column_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.column_null_profile(_raw_tables(Marketplace(spark, source_dir)))
+
+
+# --- delivery and reviews ---------------------------------------------------
+
+
+def delivery_performance_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return delivery.delivery_performance_monthly(Marketplace(spark, source_dir).shop_orders)
+
+
+def delivery_time_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = Marketplace(spark, source_dir)
+    return delivery.delivery_time_by_state(m.shop_orders, m.buyers)
+
+
+def approx_delivery_days_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = Marketplace(spark, source_dir)
+    return delivery.approx_delivery_days_quantiles(m.shop_orders, m.buyers)
+
+
+def seller_shipping_sla(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = Marketplace(spark, source_dir)
+    return delivery.seller_shipping_sla(m.order_items, m.shop_orders)
+
+
+def review_score_by_delay(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = Marketplace(spark, source_dir)
+    return delivery.review_score_by_delay(m.shop_orders, m.order_reviews)
+
+
+def review_profile_by_score(spark: SparkSession, source_dir: str) -> DataFrame:
+    return delivery.review_profile_by_score(Marketplace(spark, source_dir).order_reviews)
+
+
+def weekday_hour_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return delivery.weekday_hour_orders(Marketplace(spark, source_dir).shop_orders)

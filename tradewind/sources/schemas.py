@@ -7,7 +7,24 @@ value is reported rather than silently coerced.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DataType,
+    DecimalType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+_TYPES: dict[str, DataType] = {
+    "string": StringType(),
+    "bigint": LongType(),
+    "double": DoubleType(),
+    "decimal(18,2)": DecimalType(18, 2),
+    "timestamp_ntz": TimestampNTZType(),
+}
 
 RAW_TABLE_DDL: dict[str, str] = {
     "shop_orders": (
@@ -48,11 +65,15 @@ RAW_TABLE_DDL: dict[str, str] = {
 RAW_TABLES: tuple[str, ...] = tuple(RAW_TABLE_DDL)
 
 
-def raw_schema(name: str) -> StructType:
-    """The declared schema of a raw table."""
-    return StructType.fromDDL(RAW_TABLE_DDL[name])
-
-
 def expected_columns(name: str) -> list[tuple[str, str]]:
     """``(column, Spark simple type name)`` pairs of a raw table, in declared order."""
-    return [(f.name, f.dataType.simpleString()) for f in raw_schema(name).fields]
+    pairs = []
+    for part in RAW_TABLE_DDL[name].split(", "):
+        col, typ = part.split(" ", 1)
+        pairs.append((col, typ))
+    return pairs
+
+
+def raw_schema(name: str) -> StructType:
+    """The declared schema of a raw table."""
+    return StructType([StructField(c, _TYPES[t], True) for c, t in expected_columns(name)])
