@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradewind.plans import customers, delivery, model, quality, sales
+from tradewind.plans import approx, customers, delivery, geo, model, quality, sales
 from tradewind.sources.marketplace import Marketplace
 from tradewind.sources.schemas import RAW_TABLES
 
@@ -299,3 +299,31 @@ def review_profile_by_score(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def weekday_hour_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return delivery.weekday_hour_orders(Marketplace(spark, source_dir).shop_orders)
+
+
+# --- geography ----------------------------------------------------------------
+
+
+def geolocation_zip_centroids(spark: SparkSession, source_dir: str) -> DataFrame:
+    return geo.zip_centroids(Marketplace(spark, source_dir).geolocation)
+
+
+def geolocation_robust_centroids(spark: SparkSession, source_dir: str) -> DataFrame:
+    return geo.robust_zip_centroids(Marketplace(spark, source_dir).geolocation)
+
+
+def seller_customer_distance(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = Marketplace(spark, source_dir)
+    fact = _item_fact(m, ("customer_zip_code_prefix", "customer_state"))
+    return geo.seller_customer_distance(fact, m.sellers, geo.zip_centroids(m.geolocation))
+
+
+# --- approximate figures --------------------------------------------------------
+
+
+def approx_distinct_buyers_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_distinct_buyers_monthly(_item_fact(Marketplace(spark, source_dir)))
+
+
+def heavy_hitter_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.heavy_hitter_products(_item_fact(Marketplace(spark, source_dir)))
