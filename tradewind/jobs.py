@@ -12,9 +12,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradewind.plans import approx, customers, delivery, geo, model, quality, sales
+from tradewind.plans import approx, customers, delivery, geo, layers, model, quality, sales, warehouse
+from tradewind.session import warehouse_root
+from tradewind.sources import ingest
+from tradewind.sources.ingest import export_manifest
 from tradewind.sources.marketplace import Marketplace
-from tradewind.sources.schemas import RAW_TABLES
+from tradewind.sources.schemas import RAW_TABLES, expected_columns
 
 # The exports cover purchases up to the end of 2023; recency is measured from the next day.
 REPORT_AS_OF = dt.date(2024, 1, 1)
@@ -327,3 +330,36 @@ def approx_distinct_buyers_monthly(spark: SparkSession, source_dir: str) -> Data
 
 def heavy_hitter_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx.heavy_hitter_products(_item_fact(Marketplace(spark, source_dir)))
+
+
+# --- warehouse ----------------------------------------------------------------
+
+ABSENT_EXPORT = "absent_export"
+
+
+def raw_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the nine exports (plus one manifest entry whose file is absent) into the raw layer."""
+    manifest = export_manifest(source_dir, (*RAW_TABLES, ABSENT_EXPORT))
+    return ingest.raw_ingest(spark, manifest, warehouse_root(spark))
+
+
+def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    ingest.raw_ingest(spark, export_manifest(source_dir, RAW_TABLES), warehouse_root(spark))
+    return layers.table_row_counts(spark, "raw")
+
+
+def raw_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = Marketplace(spark, source_dir)
+    return quality.raw_schema_check(_raw_tables(m), {t: expected_columns(t) for t in RAW_TABLES})
+
+
+def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    return warehouse.warehouse_build(spark, source_dir, warehouse_root(spark), REPORT_AS_OF)
+
+
+def order_timestamp_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    return warehouse.order_timestamp_quarantine(Marketplace(spark, source_dir).shop_orders, warehouse_root(spark))
+
+
+def fact_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    return warehouse.write_fact_order_items(spark, source_dir, warehouse_root(spark))
