@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tradewind.plans import approx, customers, delivery, geo, layers, model, quality, sales, warehouse
-from tradewind.session import warehouse_root
+from tradewind.session import run_folder, warehouse_root
+from tradewind.streaming import jobs as streaming
 from tradewind.sources import ingest
 from tradewind.sources.ingest import export_manifest
 from tradewind.sources.marketplace import Marketplace
@@ -363,3 +364,29 @@ def order_timestamp_quarantine(spark: SparkSession, source_dir: str) -> DataFram
 
 def fact_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.write_fact_order_items(spark, source_dir, warehouse_root(spark))
+
+
+# --- streaming ------------------------------------------------------------------
+# Each run lands in a fresh folder under the warehouse root, with its own checkpoint;
+# re-running a stream with the same folders resumes it instead.
+
+
+def streaming_order_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = run_folder(spark, "stream-ingest")
+    return streaming.stream_ingest(spark, source_dir, f"{run}/raw", f"{run}/checkpoint")
+
+
+def streaming_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = run_folder(spark, "stream-sales")
+    return streaming.stream_sales_summary(spark, source_dir, f"{run}/out", f"{run}/checkpoint")
+
+
+def streaming_daily_delivery_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = run_folder(spark, "stream-delivery")
+    return streaming.stream_daily_delivery_status(spark, source_dir, f"{run}/out", f"{run}/checkpoint")
+
+
+def streaming_low_review_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = run_folder(spark, "stream-alerts")
+    items = Marketplace(spark, source_dir).order_items
+    return streaming.stream_low_review_alerts(spark, source_dir, items, f"{run}/out", f"{run}/checkpoint")
