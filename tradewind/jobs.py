@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradewind.plans import approx, customers, delivery, geo, layers, model, quality, sales, warehouse
+from tradewind.plans import approx, customers, delivery, geo, layers, learning, model, quality, sales, warehouse
 from tradewind.session import run_folder, warehouse_root
 from tradewind.streaming import jobs as streaming
 from tradewind.sources import ingest
@@ -390,3 +390,14 @@ def streaming_low_review_alerts(spark: SparkSession, source_dir: str) -> DataFra
     run = run_folder(spark, "stream-alerts")
     items = Marketplace(spark, source_dir).order_items
     return streaming.stream_low_review_alerts(spark, source_dir, items, f"{run}/out", f"{run}/checkpoint")
+
+
+# --- model-based analytics ------------------------------------------------------
+
+
+def rfm_cluster_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return learning.rfm_cluster_segments(_metrics(Marketplace(spark, source_dir)))
+
+
+def review_sentiment_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    return learning.review_sentiment_classifier(Marketplace(spark, source_dir).order_reviews)

@@ -196,8 +196,8 @@ def merge_batch(spark: SparkSession, batch_id: str, batch: Mapping[str, DataFram
     )
     months = batch["shop_orders"].select("order_id", month_key("order_purchase_timestamp").alias(MONTH_KEY))
     fresh = fresh.join(months.dropDuplicates(["order_id"]), "order_id")
+    fresh = fresh.cache()
     orders = fresh.select("order_id").distinct()
-    staged = f"{state_dir}/staging/{batch_id}"
     if _exists(spark, table):
         current = spark.read.parquet(table)
         touched = (
@@ -209,14 +209,10 @@ def merge_batch(spark: SparkSession, batch_id: str, batch: Mapping[str, DataFram
         merged = kept.unionByName(fresh)
     else:
         merged = fresh
-    merged.write.mode("overwrite").partitionBy(MONTH_KEY).parquet(staged)
-    (
-        spark.read.parquet(staged)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(MONTH_KEY)
-        .parquet(table)
-    )
+    # Dynamic overwrite stages new files and swaps only the touched month partitions at commit,
+    # so reading those partitions in the same job is safe and a failed job leaves the table intact.
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH_KEY).parquet(table)
+    fresh.unpersist()
     spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("overwrite").parquet(f"{commits}/{batch_id}")
     return True
 
