@@ -125,7 +125,8 @@ class Words:
         self.end = np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
         self.first = np.searchsorted(self.start, offsets)
         self.row = np.repeat(np.arange(len(offsets) - 1), np.diff(self.first))
-        self.hash = Prefix(data, lower=True).substrings(self.start, self.end)
+        self.prefix = Prefix(data, lower=True)
+        self.hash = self.prefix.substrings(self.start, self.end)
 
     def shingles(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """``(hash, row)`` of every run of ``n`` words within a text."""
