@@ -48,6 +48,7 @@ def test_word_cache_gives_the_tokenizers_ids():
     texts = [
         "", " ", "Don't stop., it's 'so' 12,5.", "a\tb\r\nc d e\x1cf\x85g", "é é. ́x ΑΣ. ΑΣ, İ. K",
         "x<|endoftext|>y <|startoftext|> <|EndOfText|>, z.", "\x01 a\x01b, \x01\x01.", "日本語。 中文, ١٢٣. _a_, a_. 😀. a😀,", "word. word, Word. WORD",
+        "J\u030c. T\u0308 a.. b., ½. 5. ², \u2126. A\u030a. x_. é.", "<|STARTOFTEXT|> A.\n\nB,\u2028c.",
     ]
     for _ in range(2):
         for text, ids in zip(texts, words(texts), strict=True):

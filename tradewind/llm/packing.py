@@ -20,6 +20,8 @@ from __future__ import annotations
 import bisect
 import functools
 import os
+import re
+import unicodedata
 import zlib
 from collections.abc import Iterator, Mapping
 
@@ -29,11 +31,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.llm.tables import documents, with_position
+from tradewind.llm.textarrays import blocks
 
 CAPACITY = 4096
 END_ID = 1
 _SEPARATOR = "\x01"
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 1_200_000  # about 250 MB
+_STOP = re.compile(r"[.,](?<=[^\W_][.,])(?=\s|$)")
 _RANK_BITS = 45
 
 
@@ -41,8 +45,9 @@ class WordIds:
     """Token ids of texts, with the ids of words seen before kept in memory.
 
     Blanks only separate words for this kind of tokenizer, so the ids of a text
-    are those of its words in a row. A word that ends in a full stop or comma
-    after a letter splits there, too.
+    are those of its words in a row. To know more words again, the text is put
+    in lower case first, as the tokenizer does, and a full stop or comma is parted
+    from the letter or digit before it, where the tokenizer splits as well.
     """
 
     def __init__(self, path: str):
@@ -59,8 +64,8 @@ class WordIds:
         return np.array(ids, dtype="<u4")
 
     def _learn(self, words: list[str]) -> None:
-        for lo in range(0, len(words), 500):
-            part = words[lo : lo + 500]
+        for lo in range(0, len(words), 1000):
+            part = words[lo : lo + 1000]
             ids = self._encode(f" {_SEPARATOR} ".join(part))
             cuts = np.flatnonzero(ids == self._mark[0])
             raw = ids.tobytes()
@@ -68,27 +73,29 @@ class WordIds:
             end = [*(cuts * 4).tolist(), len(raw)]
             self._known.update(zip(part, [raw[a:b] for a, b in zip(begin, end)], strict=True))
 
+    @staticmethod
+    def _words(text: str) -> list[str]:
+        # Special tokens keep their case; a capital sigma and letters that lower case
+        # would compose with a following accent are left to the tokenizer.
+        if "<|" not in text and "\u03a3" not in text:
+            lower = text.lower()
+            if unicodedata.is_normalized("NFC", lower):
+                text = _STOP.sub(r" \g<0>", lower)
+        return text.replace("\n", " ").split(" ")
+
     def __call__(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
         known = self._known
-        split = [t.replace("\n", " ").split(" ") for t in texts]
+        split = [self._words(t) for t in texts]
         new = set().union(*split).difference(known)
         if len(known) + len(new) > _CACHED_WORDS:
             known.clear()
             known[""] = b""
-            new = set().union(*split)
-        stems = {}
-        for word in new:
-            tail = word[-1:] if word[-1:] in (".", ",") and word[-2:-1].lower()[-1:].isalpha() else ""
-            stem = word[: len(word) - len(tail)]
-            stems[word] = (stem.lower() if stem.isascii() and "<|" not in stem else stem), tail
-        needed = {s for pair in stems.values() for s in pair}.difference(known)
-        self._learn([s for s in needed if _SEPARATOR not in s])
-        for s in needed:
+            new = set().union(*split).difference(known)
+        self._learn([s for s in new if _SEPARATOR not in s])
+        for s in new:
             if _SEPARATOR in s:
                 known[s] = self._encode(s).tobytes()
-        for word, (stem, tail) in stems.items():
-            known[word] = known[stem] + known[tail]
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
@@ -112,13 +119,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
         encode = _word_ids(tokenizer_path)
         for batch in batches:
             texts, doc_ids = batch.column("text"), batch.column("doc_id")
-            lo = 0
-            while lo < len(texts):
-                hi, size = lo, 0
-                while hi < len(texts) and size < 400_000:
-                    size += len(texts[hi].as_py() or "") + 1
-                    hi += 1
-                rows: list[tuple] = []
+            for lo, offsets, _ in blocks(texts):
+                hi, rows = lo + len(offsets) - 1, []
                 for i, ids in enumerate(encode([t or "" for t in texts[lo:hi].to_pylist()]), lo):
                     ids += end
                     for k, at in enumerate(range(0, len(ids), width)):
@@ -137,7 +139,6 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
                     columns.append(pa.array(body, pa.binary()))
                     names.append("ids")
                 yield pa.RecordBatch.from_arrays(columns, names)
-                lo = hi
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint" + ", ids binary" * keep_ids
