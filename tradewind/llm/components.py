@@ -20,14 +20,14 @@ def connected_components(links: DataFrame, left: str = "a", right: str = "b", ma
     edges = (
         links.select(F.greatest(left, right).alias("u"), F.least(left, right).alias("v"))
         .where(F.col(left).isNotNull() & F.col(right).isNotNull() & (F.col("u") > F.col("v")))
-        .distinct()
         .checkpoint()
     )
-    mark = None
     for _ in range(max_steps):
+        if _is_stars(edges):
+            break
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.where("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = both.where("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         lowest = large.groupBy("u").agg(F.min("v").alias("m"))
         small = (
             large.join(lowest, "u")
@@ -37,13 +37,17 @@ def connected_components(links: DataFrame, left: str = "a", right: str = "b", ma
             .distinct()
         )
         edges = small.checkpoint()
-        now = edges.agg(
-            F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))
-        ).first()
-        if tuple(now) == mark:
-            break
-        mark = tuple(now)
     else:
         raise RuntimeError(f"components did not settle in {max_steps} steps")
+    edges = edges.distinct()
     roots = edges.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct()
     return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).unionByName(roots)
+
+
+def _is_stars(edges: DataFrame) -> bool:
+    """Every id points to one smaller id, and nothing that is pointed to points on."""
+    ends = edges.select("u", "v", F.lit(False).alias("centre")).unionByName(
+        edges.select(F.col("v").alias("u"), F.lit(None).cast("bigint").alias("v"), F.lit(True).alias("centre"))
+    )
+    roles = ends.groupBy("u").agg(F.min("v").alias("low"), F.max("v").alias("high"), F.max("centre").alias("centre"))
+    return roles.where("low < high or (low is not null and centre)").isEmpty()

@@ -19,7 +19,7 @@ and a later one compares all pairs of parts that are not connected yet.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,7 @@ _ROWS = 3  # minima per key
 _FIRST_KEYS = 4
 _MISSED = 1e-9
 _PART = 2000  # sets of one bucket that are compared in one go
+_LEAF = 64
 _FAN_OUT = 8
 _BITMAP_WORDS = 16
 
@@ -109,96 +110,120 @@ def _sketch(docs: DataFrame, size: int, keys: int) -> DataFrame:
 
 
 class Group:
-    """Sets of one bucket, with the component of each as far as it is known."""
+    """Sets of one bucket, with the component of each as far as it is known.
 
-    def __init__(self, ids: np.ndarray, components: np.ndarray, sets: list[np.ndarray], percent: int):
+    ``keys`` are the keys of each set that come before the one of this bucket. Two
+    sets that share one of them have met in its bucket and are not compared again.
+    """
+
+    def __init__(
+        self, ids: np.ndarray, components: np.ndarray, sets: list[np.ndarray], keys: np.ndarray, percent: int
+    ):
         order = np.argsort([s[0] for s in sets], kind="stable")  # similar sets often share their first token
-        self.ids, self.component = ids[order], components[order].copy()
+        self.ids, self.component, self.keys = ids[order], components[order].copy(), keys[order]
         self.sets = [sets[i] for i in order]
         self.size = np.array([len(s) for s in self.sets])
         self.percent = percent
-        self.links: list[tuple[int, int]] = []
-
-    def _enough(self, overlap: int, sizes: int) -> bool:
-        return 100 * overlap >= self.percent * (sizes - overlap)
+        self._before = self.component.copy()
 
     def compare(self, i: int, j: int) -> None:
-        if self.component[i] == self.component[j]:
+        if self.component[i] == self.component[j] or (self.keys[i] == self.keys[j]).any():
             return
         a, b = self.sets[i], self.sets[j]
         if len(a) > len(b):
             a, b = b, a
-        if not self._enough(len(a), len(a) + len(b)):
+        if 100 * len(a) < self.percent * len(b):
             return
         at = np.searchsorted(b, a)
         at[at == len(b)] = 0
-        if self._enough(int(np.count_nonzero(b[at] == a)), len(a) + len(b)):
-            self.links.append((int(self.ids[i]), int(self.ids[j])))
+        shared = int(np.count_nonzero(b[at] == a))
+        if 100 * shared >= self.percent * (len(a) + len(b) - shared):
             self.component[self.component == self.component[j]] = self.component[i]
 
     def _levels(self) -> list[dict[str, np.ndarray]]:
-        """Nodes from the sets up to the root; each covers ``_FAN_OUT`` nodes of the level below."""
+        """Level 0 has the sets, level 1 nodes of ``_LEAF`` sets, the others nodes of ``_FAN_OUT`` nodes."""
         bits = np.zeros((len(self.sets), _BITMAP_WORDS * 64), dtype=bool)
         for i, s in enumerate(self.sets):
             bits[i, s % np.uint32(_BITMAP_WORDS * 64)] = True
         packed = np.packbits(bits, axis=1).view(np.uint64)
-        level = {"any": packed, "all": packed, "low": self.size, "high": self.size}
-        levels = [level]
-        while len(level["low"]) > 1:
-            at = np.arange(0, len(level["low"]), _FAN_OUT)
-            level = {
-                "any": np.bitwise_or.reduceat(level["any"], at, axis=0),
-                "all": np.bitwise_and.reduceat(level["all"], at, axis=0),
-                "low": np.minimum.reduceat(level["low"], at),
-                "high": np.maximum.reduceat(level["high"], at),
-            }
-            levels.append(level)
+        levels = [{"any": packed, "all": packed, "low": self.size, "high": self.size}]
+        while len(levels) == 1 or len(levels[-1]["low"]) > 1:
+            level = levels[-1]
+            at = np.arange(0, len(level["low"]), _LEAF if len(levels) == 1 else _FAN_OUT)
+            levels.append(
+                {
+                    "any": np.bitwise_or.reduceat(level["any"], at, axis=0),
+                    "all": np.bitwise_and.reduceat(level["all"], at, axis=0),
+                    "low": np.minimum.reduceat(level["low"], at),
+                    "high": np.maximum.reduceat(level["high"], at),
+                }
+            )
         return levels
 
-    def _hopeless(self, level: dict[str, np.ndarray], u: int, v: int) -> bool:
-        """No set below ``u`` can overlap enough with one below ``v``."""
+    def _possible(self, level: dict[str, np.ndarray], u: slice, v: slice) -> np.ndarray:
+        """Whether any set below each node of ``u`` can overlap enough with one below each node of ``v``."""
         # Bits that every set on one side has and none on the other: tokens that can't be shared.
-        only_u = int(np.bitwise_count(level["all"][u] & ~level["any"][v]).sum())
-        only_v = int(np.bitwise_count(level["all"][v] & ~level["any"][u]).sum())
-        most = min(int(level["high"][u]) - only_u, int(level["high"][v]) - only_v)
-        return not self._enough(most, int(level["low"][u]) + int(level["low"][v]))
+        only_u = np.bitwise_count(level["all"][u, None] & ~level["any"][None, v]).sum(axis=2, dtype=np.int64)
+        only_v = np.bitwise_count(level["all"][None, v] & ~level["any"][u, None]).sum(axis=2, dtype=np.int64)
+        most = np.minimum(level["high"][u, None] - only_u, level["high"][None, v] - only_v)
+        sizes = level["low"][u, None] + level["low"][None, v]
+        return 100 * most >= self.percent * (sizes - most)
 
     def connect(self) -> list[tuple[int, int]]:
-        """Links that connect whatever is similar enough; pairs already connected are left out."""
+        """Connect whatever is similar enough; returns a link from each set newly connected."""
         n = len(self.sets)
         for i in range(n - 1):
             self.compare(i, i + 1)
-        if n <= 2:
-            return self.links
-        levels = self._levels() if n > 4 else None
-        if levels is None:
+        if 2 < n <= 4:
             for i in range(n):
                 for j in range(i + 2, n):
                     self.compare(i, j)
-            return self.links
+        elif n > 4:
+            self._traverse()
+        return self._links()
+
+    def _traverse(self) -> None:
+        levels = self._levels()
         stack = [(len(levels) - 1, 0, 0)]
         while stack:
             height, u, v = stack.pop()
-            width = _FAN_OUT**height
+            width = _LEAF * _FAN_OUT ** (height - 1)
             left, right = self.component[u * width : (u + 1) * width], self.component[v * width : (v + 1) * width]
             if (left == left[0]).all() and (right == left[0]).all():
                 continue
-            if u != v and self._hopeless(levels[height], u, v):
-                continue
-            if height == 0:
-                self.compare(u, v)
-                continue
-            below = len(levels[height - 1]["low"])
-            for a in range(u * _FAN_OUT, min((u + 1) * _FAN_OUT, below)):
-                first = a + (height == 1) if u == v else v * _FAN_OUT
-                stack.extend((height - 1, a, b) for b in range(first, min((v + 1) * _FAN_OUT, below)))
-        return self.links
+            step = _LEAF if height == 1 else _FAN_OUT
+            possible = self._possible(
+                levels[height - 1], slice(u * step, (u + 1) * step), slice(v * step, (v + 1) * step)
+            )
+            if height == 1:
+                possible &= left[:, None] != right[None, :]
+            if u == v:
+                possible = np.triu(possible, k=1 if height == 1 else 0)
+                if height > 1:
+                    np.fill_diagonal(possible, True)
+            for a, b in np.argwhere(possible).tolist():
+                if height == 1:
+                    self.compare(u * step + a, v * step + b)
+                else:
+                    stack.append((height - 1, u * step + a, v * step + b))
+
+    def _links(self) -> list[tuple[int, int]]:
+        """Ties each earlier component to the smallest one it is connected with now."""
+        changed = self.component != self._before
+        merged = np.isin(self.component, self.component[changed])
+        links = set()
+        for now in np.unique(self.component[merged]).tolist():
+            parts = np.unique(self._before[self.component == now]).tolist()
+            links.update((parts[0], part) for part in parts[1:])
+        return sorted(links)
 
 
 def _links_within(members: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links ``(a, b)`` between sets of a common ``bucket``, for ``(bucket, id, component)``.
+    """Links ``(a, b)`` between components with similar sets in a common bucket.
 
-    The sets are made anew from the texts of the documents that occur here.
+    ``members`` has ``(bucket, id, component, earlier)``, the last with the keys
+    before the bucket's own. The sets are made anew from the texts of the documents
+    that occur here.
     """
     wanted = IdFilter.of(members, "id")
 
@@ -212,10 +237,12 @@ def _links_within(members: DataFrame, docs: DataFrame, size: int, percent: int)
                 yield pa.RecordBatch.from_arrays([ids, pa.array(body, pa.binary())], ["id", "tokens"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, components, tokens in grouped(batches, "bucket", ["id", "component", "tokens"]):
+        columns = ["id", "component", "tokens", "earlier"]
+        for ids, components, tokens, earlier in grouped(batches, "bucket", columns):
             ids, keep = np.unique(np.array(ids), return_index=True)
             sets = [np.frombuffer(tokens[i], dtype=np.uint32) for i in keep]
-            links = Group(ids, np.array(components)[keep], sets, percent).connect()
+            keys = np.array(earlier, dtype=np.int64).reshape(len(earlier), -1)[keep]
+            links = Group(ids, np.array(components)[keep], sets, keys, percent).connect()
             if links:
                 a, b = zip(*links, strict=True)
                 yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
@@ -225,7 +252,7 @@ def _links_within(members: DataFrame, docs: DataFrame, size: int, percent: int)
         members.join(sets.where("length(tokens) > 0"), "id")
         .repartition("bucket")
         .sortWithinPartitions("bucket")
-        .select("bucket", "id", "component", "tokens")
+        .select("bucket", "id", "component", "tokens", "earlier")
         .mapInArrow(compare, "a bigint, b bigint")
     )
 
@@ -251,37 +278,38 @@ def grouped(batches: Iterator[pa.RecordBatch], key: str, columns: list[str]) ->
 
 
 def _members(entries: DataFrame, every_pair: bool) -> DataFrame:
-    """``(bucket, id, component)`` to compare, from ``(key, id, component)``.
+    """``(bucket, id, component, earlier)`` to compare, from ``(id, component, keys)``.
 
     Buckets of one component are left out, and of buckets with the same sets all
-    but one. A bucket of more than ``_PART`` sets is dealt into parts. Each part
-    gets the bucket's first set, or meets every other part if ``every_pair``.
+    but the first. A bucket of more than ``_PART`` sets is dealt into parts. Each
+    part gets the bucket's first set, or meets every other part if ``every_pair``.
     """
+    placed = entries.select("id", "component", "keys", F.posexplode("keys").alias("place", "key"))
     buckets = (
-        entries.groupBy("key")
+        placed.groupBy("key")
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.min("id").alias("first"),
             F.sum(F.xxhash64("id").bitwiseAND((1 << 40) - 1)).alias("who"),
+            F.min("place").alias("place"),
             F.min("component").alias("low"),
             F.max("component").alias("high"),
         )
         .where("low < high")
         .groupBy("n", "first", "who")
-        .agg(F.min("key").alias("key"))
-        .withColumn("parts", F.ceil(F.col("n") / _PART).cast("int"))
-        .select("key", "first", "parts")
+        .agg(F.min(F.struct("place", "key")).alias("b"))
+        .select(F.col("b.key").alias("key"), "first", F.ceil(F.col("n") / _PART).cast("int").alias("parts"))
     )
-    dealt = entries.join(buckets, "key").withColumn("part", F.pmod(F.xxhash64("id", "key"), F.col("parts")).cast("int"))
+    dealt = placed.join(buckets, "key").withColumn("part", F.pmod(F.xxhash64("id", "key"), F.col("parts")).cast("int"))
     others = F.sequence(F.lit(0), F.col("parts") - 1)
     if every_pair:
         tasks = F.transform(others, lambda p: F.struct(F.least(p, "part").alias("p"), F.greatest(p, "part").alias("q")))
     else:
         own = F.when(F.col("id") == F.col("first"), others).otherwise(F.array("part"))
         tasks = F.transform(own, lambda p: F.struct(p.alias("p"), p.alias("q")))
-    return dealt.select("key", "id", "component", F.explode(tasks).alias("t")).select(
-        F.xxhash64("key", "t.p", "t.q").alias("bucket"), "id", "component"
-    )
+    return dealt.select(
+        "key", "id", "component", F.slice("keys", 1, F.col("place")).alias("earlier"), F.explode(tasks).alias("t")
+    ).select(F.xxhash64("key", "t.p", "t.q").alias("bucket"), "id", "component", "earlier")
 
 
 def jaccard_components(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -297,19 +325,17 @@ def jaccard_components(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int
     full = sketch.where("n_shingles > 0 and doc_id is not null")
     classes = full.groupBy("same", "n_shingles").agg(F.min("doc_id").alias("id"), F.first("keys").alias("keys"))
 
-    def entries(keys: Callable) -> DataFrame:
-        return classes.select("id", F.explode(keys(F.col("keys"))).alias("key"))
-
-    first = entries(lambda k: F.slice(k, 1, _FIRST_KEYS)).withColumn("component", F.col("id"))
-    links = _links_within(_members(first, every_pair=False).checkpoint(), docs, size, percent).checkpoint()
-    known = connected_components(links)
-    rest = (
-        entries(lambda k: k)
-        .join(known, "id", "left")
-        .select("key", "id", F.coalesce("component", "id").alias("component"))
-    )
-    more = _links_within(_members(rest, every_pair=True).checkpoint(), docs, size, percent)
-    final = connected_components(links.unionByName(more))
+    start = classes.select("id", F.col("id").alias("component"), F.slice("keys", 1, _FIRST_KEYS).alias("keys"))
+    known = connected_components(
+        _links_within(_members(start, every_pair=False).checkpoint(), docs, size, percent)
+    ).checkpoint()
+    rest = classes.join(known, "id", "left").select("id", F.coalesce("component", "id").alias("component"), "keys")
+    # Links between components of the first pass.
+    joined = connected_components(_links_within(_members(rest, every_pair=True).checkpoint(), docs, size, percent))
+    merged = joined.select(F.col("id").alias("component"), F.col("component").alias("into"))
+    final = known.join(merged, "component", "left").select("id", F.coalesce("into", "component").alias("component"))
+    # Sets that only the second pass connected.
+    final = final.unionByName(joined.join(known, "id", "left_anti"))
     named = (
         classes.select("same", "n_shingles", "id")
         .join(final, "id", "left")
