@@ -20,17 +20,17 @@ _WORD = 6
 
 
 class IdFilter:
-    def __init__(self, words: np.ndarray):
-        self._words = words
+    def __init__(self, words: np.ndarray, bits: int):
+        self._words, self._bits = words, bits
 
     @classmethod
-    def of(cls, ids: DataFrame, column: str) -> IdFilter:
-        """Filter for the bigint ``column``; at most 2^19 words of bits reach the driver."""
+    def of(cls, ids: DataFrame, column: str, size: int = BITS) -> IdFilter:
+        """Filter of ``2^size`` bits for the bigint ``column``; a 64th as many words reach the driver at most."""
 
         def positions(batches):
-            bits = np.zeros(1 << (BITS - _WORD), dtype=np.uint64)
+            bits = np.zeros(1 << (size - _WORD), dtype=np.uint64)
             for batch in batches:
-                at = cls._positions(batch.column(0).drop_null().to_numpy())
+                at = cls._positions(batch.column(0).drop_null().to_numpy(), size)
                 np.bitwise_or.at(bits, at >> np.uint64(_WORD), np.uint64(1) << (at & np.uint64(63)))
             used = np.flatnonzero(bits)
             yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(bits[used].view(np.int64))], ["word", "bits"])
@@ -42,20 +42,29 @@ class IdFilter:
             .agg(F.bit_or("bits").alias("bits"))
             .toArrow()
         )
-        words = np.zeros(1 << (BITS - _WORD), dtype=np.uint64)
+        words = np.zeros(1 << (size - _WORD), dtype=np.uint64)
         words[rows["word"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
-        return cls(words)
+        return cls(words, size)
 
     @staticmethod
-    def _positions(ids: np.ndarray) -> np.ndarray:
-        return mix(ids.astype(np.int64).view(np.uint64) + np.uint64(1)) >> np.uint64(64 - BITS)
+    def _positions(ids: np.ndarray, bits: int) -> np.ndarray:
+        return mix(ids.astype(np.int64).view(np.uint64) + np.uint64(1)) >> np.uint64(64 - bits)
 
     def may_hold(self, ids: np.ndarray) -> np.ndarray:
-        at = self._positions(ids)
+        at = self._positions(ids, self._bits)
         return (self._words[at >> np.uint64(_WORD)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
 
-    def rows(self, batch: pa.RecordBatch, column: str) -> pa.RecordBatch:
-        """The rows of a batch whose id may be in the table; nulls never are."""
+    def rows(self, batch: pa.RecordBatch, column: str, found: bool = True) -> pa.RecordBatch:
+        """The rows of a batch whose id may be in the table, or the others; nulls never are."""
         ids = batch.column(column)
         keep = self.may_hold(ids.cast(pa.int64()).fill_null(0).to_numpy()) & ids.is_valid().to_numpy(zero_copy_only=False)
-        return batch.filter(pa.array(keep))
+        return batch.filter(pa.array(keep == found))
+
+    def part(self, df: DataFrame, column: str, found: bool = True) -> DataFrame:
+        """The rows of a table whose id may be in the other one, or those whose id is surely not."""
+
+        def pick(batches):
+            for batch in batches:
+                yield self.rows(batch, column, found)
+
+        return df.mapInArrow(pick, df.schema)

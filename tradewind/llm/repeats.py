@@ -231,13 +231,7 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
 
 def _texts_of(texts: DataFrame, rows: DataFrame) -> DataFrame:
     """One text for each ``row`` that may be in ``rows``."""
-    wanted = IdFilter.of(rows, "row")
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield wanted.rows(batch, "row")
-
-    return texts.mapInArrow(keep, "row bigint, text string").dropDuplicates(["row"])
+    return IdFilter.of(rows, "row").part(texts, "row").dropDuplicates(["row"])
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
