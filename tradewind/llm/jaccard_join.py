@@ -284,7 +284,7 @@ def _members(entries: DataFrame, every_pair: bool) -> DataFrame:
     but the first. A bucket of more than ``_PART`` sets is dealt into parts. Each
     part gets the bucket's first set, or meets every other part if ``every_pair``.
     """
-    placed = entries.select("id", "component", "keys", F.posexplode("keys").alias("place", "key"))
+    placed = entries.select("id", "component", F.posexplode("keys").alias("place", "key"))
     buckets = (
         placed.groupBy("key")
         .agg(
@@ -307,9 +307,11 @@ def _members(entries: DataFrame, every_pair: bool) -> DataFrame:
     else:
         own = F.when(F.col("id") == F.col("first"), others).otherwise(F.array("part"))
         tasks = F.transform(own, lambda p: F.struct(p.alias("p"), p.alias("q")))
-    return dealt.select(
-        "key", "id", "component", F.slice("keys", 1, F.col("place")).alias("earlier"), F.explode(tasks).alias("t")
-    ).select(F.xxhash64("key", "t.p", "t.q").alias("bucket"), "id", "component", "earlier")
+    met = dealt.select("key", "id", "component", "place", F.explode(tasks).alias("t"))
+    # Few sets meet another one, so their keys join after the fact instead of being shuffled with each key.
+    return met.join(entries.select("id", "keys"), "id").select(
+        F.xxhash64("key", "t.p", "t.q").alias("bucket"), "id", "component", F.slice("keys", 1, F.col("place")).alias("earlier")
+    )
 
 
 def jaccard_components(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
