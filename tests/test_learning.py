@@ -10,6 +10,7 @@ from tradewind.sources.marketplace import Marketplace
 
 
 def test_sentiment_rows_are_held_out_examples_and_accurate(spark, sf001):
+    jobs.raw_ingest(spark, sf001)  # leaves observed metrics in the session, which must not reach the model
     got = jobs.review_sentiment_classifier(spark, sf001).collect()
     examples = review_examples(Marketplace(spark, sf001).order_reviews)
     held = {(r.review_id, r.order_id): r.label for r in examples.where(is_held_out(F.col("order_id"))).collect()}
@@ -24,8 +25,10 @@ def test_sentiment_rows_are_held_out_examples_and_accurate(spark, sf001):
 
 def test_clusters_cover_every_person(spark, sf0001):
     got = jobs.rfm_cluster_segments(spark, sf0001)
-    metrics = jobs.customer_metrics(spark, sf0001).where("recency_days IS NOT NULL AND monetary IS NOT NULL")
+    metrics = jobs.customer_metrics(spark, sf0001)
     assert got.count() == metrics.count()
+    assert got.where("cluster IS NULL").count() == metrics.where("recency_days IS NULL OR monetary IS NULL").count()
+    got = got.where("cluster IS NOT NULL")
     assert got.select("customer_unique_id").distinct().count() == got.count()
     sizes = {r.cluster: r.cluster_size for r in got.select("cluster", "cluster_size").distinct().collect()}
     counts = {r.cluster: r["count"] for r in got.groupBy("cluster").count().collect()}

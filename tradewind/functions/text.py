@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+# Executors get the functions below with the plan and need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # White space as the reports define it: blank, tab, CR and LF.
 _EDGE_WS = r"^[ \t\r\n]+|[ \t\r\n]+$"
 

@@ -22,7 +22,7 @@ MILESTONES = (
 
 # Whole-text shape accepted by the parse rule; hour, minute and second ranges
 # are checked here, calendar validity (30 February) by the constructor.
-MILESTONE_SHAPE = r"^\d{4}-\d{2}-\d{2}( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?$"
+MILESTONE_SHAPE = r"^\d{4}-\d{2}-\d{2}( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
 
 # Prefix shape of the purchase-time spot check: starts like an ISO date.
 ISO_DATE_PREFIX = r"^\d{4}-\d{2}-\d{2}"
@@ -72,5 +72,5 @@ def whole_days_between(later: Column, earlier: Column) -> Column:
 
 def parse_milestone_sql(col: str) -> str:
     """DuckDB spelling of :func:`parse_milestone`, for reference SQL."""
-    shape = MILESTONE_SHAPE[1:-1]
+    shape = MILESTONE_SHAPE.removeprefix("^").removesuffix(r"\z")
     return f"CASE WHEN regexp_full_match(trim({col}), '{shape}') THEN TRY_CAST(trim({col}) AS TIMESTAMP) END"

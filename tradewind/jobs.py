@@ -400,4 +400,5 @@ def rfm_cluster_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def review_sentiment_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
-    return learning.review_sentiment_classifier(Marketplace(spark, source_dir).order_reviews)
+    model_path = f"{run_folder(spark, 'review-sentiment')}/model"
+    return learning.review_sentiment_classifier(Marketplace(spark, source_dir).order_reviews, model_path)

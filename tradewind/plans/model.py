@@ -74,10 +74,10 @@ def dim_products(products: DataFrame, category_names: DataFrame) -> DataFrame:
     """Products with their English category name, ``'unknown'`` when there is none.
 
     The translation list is a fixed-size lookup (one line per category), so it
-    is broadcast and the product side is never shuffled.
+    is small, so the planner broadcasts it and the product side is not shuffled.
     """
     lookup = category_names.select("product_category_name", "product_category_name_english")
-    joined = products.join(F.broadcast(lookup), "product_category_name", "left")
+    joined = products.join(lookup, "product_category_name", "left")
     return joined.select(
         "product_id",
         "product_category_name",

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.errors import AnalysisException
@@ -181,42 +182,60 @@ def merge_batch(spark: SparkSession, batch_id: str, batch: Mapping[str, DataFram
 
     The batch holds ``order_items, shop_orders, buyers, order_reviews,
     order_payments`` lines of its orders. Rows of every order in the batch
-    replace that order's earlier rows and new orders are inserted. The fact is
-    partitioned by purchase month, and only the months the batch touches are
-    rewritten (dynamic partition overwrite). A batch is recorded as committed
-    after its rows land; a committed batch is skipped, so replays and restarts
-    change nothing. Returns True when the batch was applied.
+    replace that order's earlier rows, also if it moved to another month or lost
+    its items, and new orders are inserted. The fact is partitioned by purchase
+    month. The months a batch touches are written to a new folder; then one small
+    commit file says which folder holds each month. Until it is there, readers see
+    the state before the batch, so a stop at any point loses nothing. A committed
+    batch is skipped, so replays and restarts change nothing. Returns True when
+    the batch was applied.
     """
-    table = f"{state_dir}/fact"
     commits = f"{state_dir}/commits"
-    if _committed(spark, commits, batch_id):
+    if _exists(spark, f"{commits}/{batch_id}"):
         return False
     fresh = model.fact_item_grain(
         batch["order_items"], batch["shop_orders"], batch["buyers"], batch["order_reviews"], batch["order_payments"]
     )
     months = batch["shop_orders"].select("order_id", month_key("order_purchase_timestamp").alias(MONTH_KEY))
-    fresh = fresh.join(months.dropDuplicates(["order_id"]), "order_id")
-    fresh = fresh.cache()
-    orders = fresh.select("order_id").distinct()
-    if _exists(spark, table):
-        current = spark.read.parquet(table)
-        touched = (
-            fresh.select(MONTH_KEY)
-            .union(current.join(orders, "order_id", "left_semi").select(MONTH_KEY))
-            .distinct()
-        )
-        kept = current.join(touched, MONTH_KEY, "left_semi").join(orders, "order_id", "left_anti")
-        merged = kept.unionByName(fresh)
-    else:
-        merged = fresh
-    # Dynamic overwrite stages new files and swaps only the touched month partitions at commit,
-    # so reading those partitions in the same job is safe and a failed job leaves the table intact.
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH_KEY).parquet(table)
-    fresh.unpersist()
-    spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("overwrite").parquet(f"{commits}/{batch_id}")
+    merged = fresh.join(months.dropDuplicates(["order_id"]), "order_id")
+    orders = batch["shop_orders"].select("order_id").distinct()
+    number, folders = _latest_commit(spark, commits)
+    touched: set[str] = set()
+    if folders:
+        current = _read_months(spark, state_dir, folders)
+        # At most one row per month.
+        moved = current.join(orders, "order_id", "left_semi").select(MONTH_KEY)
+        touched = {r[0] for r in months.select(MONTH_KEY).union(moved).distinct().collect()}
+        kept = current.where(F.col(MONTH_KEY).isin(sorted(touched))).join(orders, "order_id", "left_anti")
+        merged = kept.unionByName(merged)
+    folder = f"{batch_id}-{uuid.uuid4().hex}"
+    path = f"{state_dir}/data/written={folder}"
+    merged.write.partitionBy(MONTH_KEY).parquet(path)
+    written = {r[0] for r in spark.read.parquet(path).select(MONTH_KEY).distinct().collect()} if _exists(spark, path) else set()
+    now = {m: f for m, f in folders.items() if m not in touched} | {m: folder for m in written}
+    rows = [(number + 1, m, f) for m, f in now.items()] or [(number + 1, None, None)]
+    spark.createDataFrame(rows, _COMMIT).coalesce(1).write.mode("overwrite").parquet(f"{commits}/{batch_id}")
     return True
 
 
+_COMMIT = "number bigint, month string, folder string"
+
+
+def _latest_commit(spark: SparkSession, commits: str) -> tuple[int, dict[str, str]]:
+    """Number of the last commit and the folder of each month."""
+    if not _exists(spark, f"{commits}/*"):
+        return 0, {}
+    rows = spark.read.schema(_COMMIT).parquet(f"{commits}/*")
+    last = rows.agg(F.max("number")).first()[0] or 0
+    return last, {r["month"]: r["folder"] for r in rows.where(F.col("number") == last).collect() if r["month"]}
+
+
+def _read_months(spark: SparkSession, state_dir: str, folders: Mapping[str, str]) -> DataFrame:
+    """The committed folder of each month; other folders are pruned by their names."""
+    current = F.concat_ws("/", "written", MONTH_KEY).isin([f"{f}/{m}" for m, f in sorted(folders.items())])
+    return spark.read.parquet(f"{state_dir}/data").where(current).drop("written")
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path)
@@ -228,10 +247,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
-def _committed(spark: SparkSession, commits: str, batch_id: str) -> bool:
-    return _exists(spark, f"{commits}/{batch_id}")
-
-
 def refresh_fact(spark: SparkSession, batches: Iterable[tuple[str, Mapping[str, DataFrame]]], state_dir: str) -> DataFrame:
     """Merge batches in order (skipping committed ones) and return the fact table."""
     for batch_id, batch in batches:
@@ -241,4 +256,7 @@ def refresh_fact(spark: SparkSession, batches: Iterable[tuple[str, Mapping[str,
 
 def read_fact(spark: SparkSession, state_dir: str) -> DataFrame:
     """The merged fact with the published 19 columns."""
-    return spark.read.parquet(f"{state_dir}/fact").select(*model.FACT_COLUMNS)
+    _, folders = _latest_commit(spark, f"{state_dir}/commits")
+    if not folders:
+        raise ValueError(f"no committed rows under {state_dir}")
+    return _read_months(spark, state_dir, folders).select(*model.FACT_COLUMNS)

@@ -10,6 +10,7 @@ unsplittable, so that option is set per file only.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
@@ -21,8 +22,11 @@ from tradewind.sources.schemas import RAW_TABLE_DDL, raw_schema
 
 REPORT_SCHEMA = "table_name string, status string, row_count bigint, column_count bigint"
 
-# Tokens a CSV export uses for a missing value.
-CSV_NULL_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "None")
+# Fields of a CSV export that stand for a missing value.
+CSV_NULL_TOKENS = (
+    "", "NA", "N/A", "n/a", "#N/A", "#N/A N/A", "#NA", "<NA>", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan",
+    "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+)
 
 
 def _is_missing_path(err: AnalysisException) -> bool:
@@ -35,7 +39,8 @@ def read_export(spark: SparkSession, name: str, path: str) -> DataFrame:
     if path.endswith(".csv"):
         reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
         if name in RAW_TABLE_DDL:
-            text = reader.schema(", ".join(f"{c} string" for c in raw_schema(name).fieldNames())).csv(path)
+            # Without a schema every column is text under its header's name, wherever it stands.
+            text = reader.csv(path)
             cleaned = [
                 F.when(F.col(f.name).isin(*CSV_NULL_TOKENS), None).otherwise(F.col(f.name)).cast(f.dataType).alias(f.name)
                 for f in raw_schema(name).fields
@@ -79,3 +84,38 @@ def raw_ingest(spark: SparkSession, manifest: Mapping[str, str], root: str) -> D
 def export_manifest(source_dir: str, names: list[str] | tuple[str, ...]) -> dict[str, str]:
     """Manifest of Parquet exports named ``<table>.parquet`` in one folder."""
     return {n: f"{source_dir.rstrip('/')}/{n}.parquet" for n in names}
+
+
+COLUMN_REPORT_SCHEMA = (
+    "table_name string, column_name string, row_count bigint, null_count bigint, distinct_count bigint, text_length bigint"
+)
+
+
+def load_report(spark: SparkSession, manifest: Mapping[str, str], root: str) -> DataFrame:
+    """Load the exports of a manifest into the raw layer and profile every column that arrived.
+
+    Absent exports are skipped and keep their earlier table. ``text_length`` adds up
+    the characters of text columns and is NULL for others. Distinct values are
+    counted after each column has been reduced to its values.
+    """
+    loaded = [r["table_name"] for r in raw_ingest(spark, manifest, root).collect() if r["status"] == "loaded"]
+    parts = []
+    for name in loaded:
+        table = spark.table(f"raw.{name}")
+        for field in table.schema.fields:
+            value = F.col(f"`{field.name}`")
+            length = F.length(value) * F.col("n") if field.dataType.simpleString() == "string" else F.lit(None)
+            values = table.groupBy(value.alias(field.name)).agg(F.count(F.lit(1)).alias("n"))
+            parts.append(
+                values.agg(
+                    F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
+                    F.coalesce(F.sum(F.when(value.isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
+                    F.count(value).alias("distinct_count"),
+                    (F.coalesce(F.sum(length), F.lit(0)) if field.dataType.simpleString() == "string" else F.lit(None))
+                    .cast("bigint")
+                    .alias("text_length"),
+                ).select(F.lit(name).alias("table_name"), F.lit(field.name).alias("column_name"), "*")
+            )
+    if not parts:
+        return spark.createDataFrame([], COLUMN_REPORT_SCHEMA)
+    return functools.reduce(DataFrame.unionByName, parts)

@@ -32,18 +32,19 @@ def use_disk_state_store(spark: SparkSession) -> None:
         spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
 
 
-def read_stream(spark: SparkSession, directory: str, name: str, pattern: str | None = None) -> DataFrame:
-    """Lines of export files for table ``name`` arriving in ``directory``, in file order.
+def read_stream(
+    spark: SparkSession, directory: str, name: str, pattern: str | None = None, files_per_batch: int = 1000
+) -> DataFrame:
+    """Lines of exports of table ``name`` arriving in ``directory``, single files or folders of part files.
 
-    Files are read with the declared schema; a file whose columns cannot be
-    read as declared is skipped (rejected) instead of being coerced or failing the stream.
+    Files are read with the declared schema. A damaged file, or one with a column of
+    another type, stops the stream with an error that names it, so no line is lost
+    unnoticed; the stream resumes there once the file is mended or taken away.
     """
     return (
         spark.readStream.schema(raw_schema(name))
-        .option("pathGlobFilter", pattern or f"{name}*.parquet")
-        .option("ignoreCorruptFiles", "true")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(directory)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(f"{directory.rstrip('/')}/{pattern or f'{name}*.parquet'}")
     )
 
 
