@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tradewind.llm.idfilter import IdFilter
 from tradewind.llm.jaccard_join import grouped
 from tradewind.llm.tables import documents, text_or_empty
-from tradewind.llm.textarrays import Prefix, blocks, signed
+from tradewind.llm.textarrays import Prefix, blocks, signed, small
 
 LENGTH = 400
 _SEED = 128
@@ -209,7 +209,7 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["seed", "copies", "kinds", "at", "low", "high"]
-        for batch in batches:
+        for batch in small(batches):
             for row, text, places in zip(*[batch.column(c).to_pylist() for c in ("row", "text", "places")], strict=True):
                 raw = text.encode()
                 columns = [pa.array([p[name] for p in places], pa.int64()) for name in names]
@@ -247,7 +247,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     spans = repeated_spans(keyed.select("row", "text"), length).checkpoint()
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             kept, removed, runs = [], [], []
             for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist(), strict=True):
                 raw, parts, end, n = text.encode(), [], 0, 0

@@ -20,7 +20,7 @@ import pyarrow as pa
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18  # keeps the arrays of a block in the processor's cache
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -52,7 +52,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    size = 1 << 21
+    size = 1 << 19
     while size < n:
         size *= 2
     return _powers(size)
@@ -109,6 +109,13 @@ def blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, np
         lo = hi
 
 
+def small(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, for steps that turn them into Python objects."""
+    for batch in batches:
+        for lo in range(0, len(batch), rows):
+            yield batch.slice(lo, rows)
+
+
 class Words:
     """Words of a block: maximal runs of bytes other than blanks, or of letters, within one text.
 
