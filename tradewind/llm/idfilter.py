@@ -1,4 +1,4 @@
-"""A bitmap of fixed size that tells which ids may be in a table.
+"""A Bloom filter of fixed size that tells which ids may be in a table.
 
 Sent to the tasks that scan a large table, it keeps most rows without a partner
 out of the shuffle before a join. It never drops a partner. Its size stays the
@@ -30,8 +30,8 @@ class IdFilter:
         def positions(batches):
             bits = np.zeros(1 << (size - _WORD), dtype=np.uint64)
             for batch in batches:
-                at = cls._positions(batch.column(0).drop_null().to_numpy(), size)
-                np.bitwise_or.at(bits, at >> np.uint64(_WORD), np.uint64(1) << (at & np.uint64(63)))
+                for at in cls._positions(batch.column(0).drop_null().to_numpy(), size):
+                    np.bitwise_or.at(bits, at >> np.uint64(_WORD), np.uint64(1) << (at & np.uint64(63)))
             used = np.flatnonzero(bits)
             yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(bits[used].view(np.int64))], ["word", "bits"])
 
@@ -47,12 +47,17 @@ class IdFilter:
         return cls(words, size)
 
     @staticmethod
-    def _positions(ids: np.ndarray, bits: int) -> np.ndarray:
-        return mix(ids.astype(np.int64).view(np.uint64) + np.uint64(1)) >> np.uint64(64 - bits)
+    def _positions(ids: np.ndarray, bits: int) -> list[np.ndarray]:
+        """Two bits for each id."""
+        first = mix(ids.astype(np.int64).view(np.uint64) + np.uint64(1))
+        return [h >> np.uint64(64 - bits) for h in (first, mix(first))]
 
     def may_hold(self, ids: np.ndarray) -> np.ndarray:
-        at = self._positions(ids, self._bits)
-        return (self._words[at >> np.uint64(_WORD)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
+        one, two = (
+            self._words[at >> np.uint64(_WORD)] >> (at & np.uint64(63)) & np.uint64(1)
+            for at in self._positions(ids, self._bits)
+        )
+        return (one & two).astype(bool)
 
     def rows(self, batch: pa.RecordBatch, column: str, found: bool = True) -> pa.RecordBatch:
         """The rows of a batch whose id may be in the table, or the others; nulls never are."""
