@@ -2,7 +2,10 @@
 
 import datetime as dt
 
-from tradewind.functions.timeparse import parse_milestone
+from pyspark.sql import functions as F
+
+from tradewind.functions.timeparse import MILESTONES, parse_milestone
+from tradewind.plans.quality import milestone_parse_failures
 
 EXPECTED = {
     "2021-03-04 10:00:00": dt.datetime(2021, 3, 4, 10),
@@ -24,3 +27,9 @@ EXPECTED = {
 def test_written_out_values(spark):
     df = spark.createDataFrame([(t,) for t in EXPECTED], "t string")
     assert {r["t"]: r["p"] for r in df.select("t", parse_milestone("t").alias("p")).collect()} == EXPECTED
+
+
+def test_failures_are_counted_per_milestone(spark):
+    lines = spark.createDataFrame([(t,) for t in [*EXPECTED, None]], "t string")
+    orders = lines.select(*[(F.col("t") if i == 0 else F.lit(None).cast("string")).alias(c) for i, c in enumerate(MILESTONES)])
+    assert milestone_parse_failures(orders) == {MILESTONES[0]: 10} | dict.fromkeys(MILESTONES[1:], 0)

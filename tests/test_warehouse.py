@@ -81,6 +81,10 @@ def test_warehouse_build_twice_is_identical(spark, sf001, root):
         assert spark.table(f"{layer}.{name}").count() == n
     tables = {t.name: t.tableType for t in spark.catalog.listTables("analytics")}
     assert tables["sales_summary"] == "VIEW"
+    months = [r.month for r in spark.table("analytics.sales_summary").collect()]
+    assert months == sorted(months, key=lambda m: (m is None, m))
+    revenue = [r.total_revenue for r in spark.table("analytics.seller_performance").collect()]
+    assert revenue == sorted(revenue, reverse=True)
 
 
 def test_warehouse_build_stops_on_schema_mismatch(spark, sf001, root):
@@ -125,6 +129,24 @@ def test_fact_order_items_written_once(spark, sf001, root):
     assert spark.catalog.getTable("cleaned.fact_order_items").tableType == "EXTERNAL"
 
 
+def test_failed_load_keeps_the_earlier_table(spark, root):
+    layers.write_table(spark.range(3), "raw", "reloaded", root)
+    broken = spark.range(5).select(F.when(F.col("id") == 4, F.raise_error(F.lit("broken line"))).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="broken line"):
+        layers.write_table(broken, "raw", "reloaded", root)
+    assert spark.table("raw.reloaded").count() == 3
+    layers.write_table(spark.range(2).withColumn("added", F.lit("x")), "raw", "reloaded", root)
+    assert [tuple(r) for r in spark.table("raw.reloaded").orderBy("id").collect()] == [(0, "x"), (1, "x")]
+    spark.sql("DROP TABLE raw.reloaded")
+
+
+def test_published_view_keeps_its_order(spark, root):
+    rows = spark.range(100).repartition(7)
+    layers.publish_view(rows, "sorted_view", root, order="id DESC")
+    assert [r.id for r in spark.table("analytics.sorted_view").collect()] == list(range(99, -1, -1))
+    spark.sql("DROP VIEW analytics.sorted_view")
+
+
 def test_layers_listing_skips_views(spark, root):
     spark.range(3).createOrReplaceTempView("scratch_view")
     layers.write_table(spark.range(2), "raw", "only_table", root)

@@ -2,13 +2,15 @@
 
 ``source_dir`` holds the raw exports as ``<table>.parquet``. Each function
 builds the report lazily from the raw tables and returns its DataFrame; only
-the jobs that publish tables or run streams perform work before returning.
+the jobs that publish tables, run streams or log what they found in the raw
+tables perform work before returning.
 The reporting date of the snapshot, used for recency, is ``REPORT_AS_OF``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +22,8 @@ from tradewind.sources.ingest import export_manifest
 from tradewind.sources.marketplace import Marketplace
 from tradewind.sources.schemas import RAW_TABLES, expected_columns
 
+log = logging.getLogger(__name__)
+
 # The exports cover purchases up to the end of 2023; recency is measured from the next day.
 REPORT_AS_OF = dt.date(2024, 1, 1)
 
@@ -40,7 +44,11 @@ def _products(m: Marketplace) -> DataFrame:
 
 
 def normalize_order_timestamps(spark: SparkSession, source_dir: str) -> DataFrame:
-    return model.normalize_order_timestamps(Marketplace(spark, source_dir).shop_orders)
+    """Order lines with parsed milestones; logs how many texts of each milestone don't parse."""
+    orders = Marketplace(spark, source_dir).shop_orders
+    for column, count in quality.milestone_parse_failures(orders).items():
+        log.log(logging.WARNING if count else logging.INFO, "%s: %d texts are no timestamps and become NULL", column, count)
+    return model.normalize_order_timestamps(orders)
 
 
 def purchase_dates(spark: SparkSession, source_dir: str) -> DataFrame:

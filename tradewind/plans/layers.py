@@ -1,13 +1,17 @@
 """The raw, cleaned and analytics layers as catalog namespaces over shared storage.
 
 Tables are Parquet folders below a warehouse root, registered as external
-tables, so a rerun in a new session replaces their data in place and the
-catalog entry simply points at it again. Reports are published as views in
-the analytics layer over a snapshot of their rows taken at publish time.
+tables. Each load writes a new folder and then points the catalog entry at it, so
+a load that fails leaves the earlier table as it was, and running queries finish on
+the rows they started with. Folders of earlier loads stay until the storage's
+own retention removes them. Reports are published as views in the analytics
+layer over a snapshot of their rows taken at publish time.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 LAYERS = ("raw", "cleaned", "analytics")
@@ -33,12 +37,15 @@ def _register_table(spark: SparkSession, layer: str, name: str, path: str) -> No
         kind = spark.catalog.getTable(f"{layer}.{name}").tableType
         if kind == "VIEW":
             spark.sql(f"DROP VIEW {fq}")
-        elif kind == "EXTERNAL":
+        elif kind != "EXTERNAL":
+            raise RuntimeError(f"{layer}.{name} exists as a {kind} table; refusing to replace it")
+        elif spark.table(fq).schema == spark.read.parquet(path).schema:
             spark.sql(f"ALTER TABLE {fq} SET LOCATION '{path}'")
             spark.catalog.refreshTable(f"{layer}.{name}")
             return
         else:
-            raise RuntimeError(f"{layer}.{name} exists as a {kind} table; refusing to replace it")
+            # The entry keeps its columns when its location changes. Dropping it leaves the files.
+            spark.sql(f"DROP TABLE {fq}")
     spark.sql(f"CREATE TABLE {fq} USING parquet LOCATION '{path}'")
 
 
@@ -46,18 +53,21 @@ def write_table(df: DataFrame, layer: str, name: str, root: str) -> str:
     """Replace ``layer.name`` with the rows of ``df``; returns the qualified name."""
     spark = df.sparkSession
     ensure_layers(spark, root)
-    path = layer_path(root, layer, name)
-    df.write.mode("overwrite").parquet(path)
+    path = f"{layer_path(root, layer, name)}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
     _register_table(spark, layer, name, path)
     return f"{layer}.{name}"
 
 
-def publish_view(df: DataFrame, name: str, root: str, layer: str = "analytics") -> str:
-    """Snapshot a report's rows and expose them as the view ``layer.name``."""
+def publish_view(df: DataFrame, name: str, root: str, layer: str = "analytics", order: str | None = None) -> str:
+    """Snapshot a report's rows and expose them as the view ``layer.name``.
+
+    ``order`` is the report's sort order in SQL; files alone don't keep it.
+    """
     spark = df.sparkSession
     ensure_layers(spark, root)
-    path = layer_path(root, layer, f"_snapshots/{name}")
-    df.write.mode("overwrite").parquet(path)
+    path = f"{layer_path(root, layer, f'_snapshots/{name}')}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
     fq = _quote(layer, name)
     if spark.catalog.tableExists(f"{layer}.{name}"):
         kind = spark.catalog.getTable(f"{layer}.{name}").tableType
@@ -65,7 +75,8 @@ def publish_view(df: DataFrame, name: str, root: str, layer: str = "analytics")
             spark.sql(f"DROP TABLE {fq}")
         elif kind != "VIEW":
             raise RuntimeError(f"{layer}.{name} exists as a {kind} table; refusing to replace it")
-    spark.sql(f"CREATE OR REPLACE VIEW {fq} AS SELECT * FROM parquet.`{path}`")
+    sort = f" ORDER BY {order}" if order else ""
+    spark.sql(f"CREATE OR REPLACE VIEW {fq} AS SELECT * FROM parquet.`{path}`{sort}")
     return f"{layer}.{name}"
 
 

@@ -114,9 +114,10 @@ def seller_performance(fact: DataFrame, sellers_dim: DataFrame) -> DataFrame:
     """Seller scorecard over seller orders joined to every seller line, revenue first.
 
     Sellers without sales are absent; an order with two sellers counts for both.
+    Orders are added up per seller before the join, so a hot seller's orders never
+    meet in one task; a repeated seller line then counts them again.
     """
-    joined = seller_order_summary(fact).join(sellers_dim.select("seller_id", "seller_state"), "seller_id")
-    g = joined.groupBy("seller_id", "seller_state").agg(
+    per_seller = seller_order_summary(fact).groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("total_orders"),
         F.sum("order_total_revenue").alias("revenue"),
         F.count("order_total_revenue").alias("revenue_n"),
@@ -127,6 +128,11 @@ def seller_performance(fact: DataFrame, sellers_dim: DataFrame) -> DataFrame:
         F.sum("order_late_delivery").alias("late_sum"),
         F.count_if(F.col("order_review_score") >= 4).alias("high_rated_orders"),
     )
+    g = (
+        per_seller.join(sellers_dim.select("seller_id", "seller_state"), "seller_id")
+        .groupBy("seller_id", "seller_state")
+        .agg(*[F.sum(c).alias(c) for c in per_seller.columns if c != "seller_id"])
+    )
     return g.select(
         "seller_id",
         "seller_state",
@@ -296,24 +302,31 @@ FROM per_order GROUP BY customer_state"""
 
 
 def executive_kpis(fact: DataFrame) -> DataFrame:
-    """One row of headline figures; undelivered orders count as on time."""
+    """One row of headline figures; undelivered orders count as on time.
+
+    The fact is read once. An order has one row per person, nearly always one, and
+    its own figures stand on the first.
+    """
     per_order = fact.groupBy("order_id").agg(
         F.sum("item_total").alias("revenue"),
         F.max("review_score").alias("review"),
         F.max("is_late_delivery").alias("late"),
+        F.collect_set("customer_unique_id").alias("people"),
     )
-    people = fact.select(F.countDistinct("customer_unique_id").cast("bigint")).scalar()
-    g = per_order.agg(
-        F.sum("revenue").alias("revenue"),
-        F.count(F.lit(1)).alias("orders"),
-        F.sum("review").alias("review_sum"),
-        F.count("review").alias("review_n"),
-        F.count_if(F.col("late") == 0).alias("on_time"),
+    rows = per_order.select("revenue", "review", "late", F.posexplode_outer("people").alias("nth", "person"))
+    first = F.coalesce(F.col("nth"), F.lit(0)) == 0
+    g = rows.agg(
+        F.sum(F.when(first, F.col("revenue"))).alias("revenue"),
+        F.count_if(first).alias("orders"),
+        F.sum(F.when(first, F.col("review"))).alias("review_sum"),
+        F.count(F.when(first, F.col("review"))).alias("review_n"),
+        F.count_if(first & (F.col("late") == 0)).alias("on_time"),
+        F.countDistinct("person").alias("people"),
     )
     return g.select(
         money(F.col("revenue")).alias("total_revenue"),
         F.col("orders").cast("bigint").alias("total_orders"),
-        people.alias("total_customers"),
+        F.col("people").cast("bigint").alias("total_customers"),
         ratio_r2(F.col("revenue"), F.col("orders")).alias("avg_order_value"),
         ratio_r2(F.col("review_sum"), F.col("review_n")).alias("avg_review_score"),
         pct_r2(F.col("on_time"), F.col("orders")).alias("on_time_pct"),
@@ -349,13 +362,22 @@ def top_by_revenue(rows: DataFrame, key: str, n: int = 10, alias: str | None = N
     return top_n(g, [F.col("total_revenue").desc_nulls_last(), F.col(name).asc_nulls_last()], n)
 
 
+def _item_total_per(fact: DataFrame, key: str) -> DataFrame:
+    """``item_total`` added up per key, to be joined with the key's dimension lines.
+
+    Joining the fact itself would bring all rows of a hot key to one task.
+    """
+    return fact.groupBy(key).agg(F.sum("item_total").alias("item_total"))
+
+
 def top_categories_by_revenue(fact: DataFrame, products_dim: DataFrame, n: int = 10) -> DataFrame:
-    rows = fact.join(products_dim.select("product_id", "product_category_name_english"), "product_id")
+    products = products_dim.select("product_id", "product_category_name_english")
+    rows = _item_total_per(fact, "product_id").join(products, "product_id")
     return top_by_revenue(rows, "product_category_name_english", n, alias="category")
 
 
 def top_products_by_revenue(fact: DataFrame, products_dim: DataFrame, n: int = 10) -> DataFrame:
-    rows = fact.join(products_dim.select("product_id"), "product_id")
+    rows = _item_total_per(fact, "product_id").join(products_dim.select("product_id"), "product_id")
     return top_by_revenue(rows, "product_id", n)
 
 
@@ -364,7 +386,7 @@ def top_states_by_revenue(fact: DataFrame, customers_dim: DataFrame, n: int = 10
 
 
 def top_sellers_by_revenue(fact: DataFrame, sellers_dim: DataFrame, n: int = 10) -> DataFrame:
-    rows = fact.join(sellers_dim.select("seller_id"), "seller_id")
+    rows = _item_total_per(fact, "seller_id").join(sellers_dim.select("seller_id"), "seller_id")
     return top_by_revenue(rows, "seller_id", n)
 
 

@@ -25,6 +25,14 @@ log = logging.getLogger(__name__)
 
 BUILD_REPORT_SCHEMA = "layer string, name string, kind string, row_count bigint"
 
+# Sort order of the published reports that have one.
+REPORT_ORDER = {
+    "sales_summary": "month ASC NULLS LAST",
+    "rfm_marketing": "rfm_score DESC NULLS FIRST",
+    "seller_performance": "total_revenue DESC NULLS FIRST",
+    "category_performance": "total_revenue DESC NULLS FIRST",
+}
+
 
 def _observed_write(df: DataFrame, layer: str, name: str, root: str) -> int:
     seen = Observation(f"write_{layer}_{name}")
@@ -32,9 +40,9 @@ def _observed_write(df: DataFrame, layer: str, name: str, root: str) -> int:
     return int(seen.get["rows"])
 
 
-def _observed_view(df: DataFrame, name: str, root: str) -> int:
+def _observed_view(df: DataFrame, name: str, root: str, order: str | None) -> int:
     seen = Observation(f"publish_{name}")
-    publish_view(df.observe(seen, F.count(F.lit(1)).alias("rows")), name, root)
+    publish_view(df.observe(seen, F.count(F.lit(1)).alias("rows")), name, root, order=order)
     return int(seen.get["rows"])
 
 
@@ -79,17 +87,17 @@ def warehouse_build(spark: SparkSession, source_dir: str, root: str, as_of: dt.d
     for name, df in dims.items():
         report.append(("cleaned", name, "table", _observed_write(df, "cleaned", name, root)))
     fact = spark.table("cleaned.fact_order_items")
-    metrics = customers.customer_metrics(fact, as_of)
+    tiles = customers.rfm_tiles(customers.customer_metrics(fact, as_of))
     reports = {
         "sales_summary": sales.sales_summary(fact),
-        "rfm_marketing": customers.rfm_marketing(metrics),
-        "rfm_lifecycle": customers.rfm_lifecycle(metrics),
+        "rfm_marketing": customers.marketing_scores(tiles),
+        "rfm_lifecycle": customers.lifecycle_scores(tiles),
         "seller_performance": sales.seller_performance(fact, spark.table("cleaned.dim_sellers")),
         "category_performance": sales.category_performance(fact, spark.table("cleaned.dim_products")),
         "state_order_revenue": sales.state_order_revenue(fact, spark.table("cleaned.dim_customers")),
     }
     for name, df in reports.items():
-        report.append(("analytics", name, "view", _observed_view(df, name, root)))
+        report.append(("analytics", name, "view", _observed_view(df, name, root, REPORT_ORDER.get(name))))
     return spark.createDataFrame(report, BUILD_REPORT_SCHEMA)
 
 
