@@ -52,6 +52,21 @@ def test_edited_items_are_found(spark):
         assert len(set(span) & set(items[r["item_id"]][1].split())) > 10 and len(span) < 36
 
 
+def test_edited_copies_in_most_documents_are_found(spark):
+    rng = random.Random(5)  # made-up items and documents for the test
+    vocabulary = [a + b for a in "bcdfgklmnp" for b in ["a", "en", "il", "os", "uth", "ar", "esk"]]
+    items = [(i, " ".join(rng.choices(vocabulary, k=20))) for i in range(3)]
+    docs = []
+    for n in range(90):
+        copy = items[n % 3][1].split()
+        copy[7] = "changed"
+        docs.append((n, " ".join(rng.choices(vocabulary, k=30) + copy)))
+    rows = dec.find_leaks(
+        spark.createDataFrame(docs, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id bigint, text string")
+    ).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in rows} == {(n, n % 3) for n in range(90)}
+
+
 def test_empty_tables(spark, sf0001):
     docs, items = documents(spark, sf0001), spark.read.parquet(f"{sf0001}/benchmark.parquet")
     assert dec.find_leaks(docs.limit(0), items).count() == 0

@@ -1,14 +1,17 @@
 """Benchmark items that leaked into a corpus, copied, edited or paraphrased.
 
-Three words in a row that are rare in the corpus are seeds: a document that
-holds one of an item is a suspect. The scan cuts a passage around every seed,
-long enough for the longest item. Passages meet the items of their seeds in a
-join, and a Smith-Waterman alignment of the words, which allows changed, missing
-and additional ones, gives the score.
+Any three words in a row of an item are a seed: a document that holds one is a
+suspect, however many others hold it, too. The scan cuts a passage around every
+seed, long enough for the longest item. Passages meet the items of their seeds
+in a join, and a Smith-Waterman alignment of the words, which allows changed,
+missing and additional ones, gives the score. Most passages that share only a
+common phrase with an item lack too many of its words to reach the least score,
+and need no alignment.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +24,6 @@ from tradewind.llm.tables import documents
 from tradewind.llm.textarrays import Words, blocks, signed
 
 SEED_WORDS = 3
-RARE_SHARE = 0.002  # of documents; a seed in more of them says nothing, unless its item has no rarer one
 LEAST_SCORE = 0.5
 LEAST_WORDS = 8  # items with fewer words turn up by chance
 _MATCH, _MISMATCH, _GAP = 2.0, -1.0, -1.0
@@ -69,27 +71,20 @@ def _item_words(items: DataFrame) -> DataFrame:
     return items.select("item_id", "text").mapInArrow(split, f"item_id {kind}, words array<bigint>, seeds array<bigint>")
 
 
-def _rare_seeds(docs: DataFrame, items: DataFrame, share: float) -> DataFrame:
-    """``(seed, item_id)`` for the seeds in few documents; an item without any keeps its rarest."""
-    seeds = items.select("item_id", F.explode("seeds").alias("seed"))
-    wanted = IdFilter.of(seeds, "seed")
-
-    def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, offsets, data in blocks(batch.column("text")):
-                hashes, rows = Words(offsets, data, letters=True).shingles(SEED_WORDS)
-                hit = wanted.may_hold(signed(hashes))
-                pairs = np.unique(np.stack([hashes[hit], rows[hit].astype(np.uint64)], axis=1), axis=0)
-                yield pa.RecordBatch.from_arrays([pa.array(signed(pairs[:, 0].copy()))], ["seed"])
-
-    held = docs.select("text").mapInArrow(present, "seed bigint").groupBy("seed").agg(F.count(F.lit(1)).alias("n"))
-    counted = seeds.join(held, "seed", "left").select("seed", "item_id", F.coalesce("n", F.lit(0)).alias("n"))
-    rarest = counted.groupBy("item_id").agg(F.min("n").alias("least"))
-    most = max(5, int(share * docs.count()))
-    return counted.join(rarest, "item_id").where((F.col("n") > 0) & (F.col("n") <= F.greatest("least", F.lit(most)))).select("seed", "item_id")
+def _place(passage: np.ndarray, item: np.ndarray, least: float) -> tuple[float, int, int]:
+    """Score of the best alignment and the words of the passage from its start to its end; zeros below ``least``."""
+    # A word of the item that the passage lacks can't match.
+    if np.isin(item, passage).sum() / max(len(item), 1) < least:
+        return 0.0, 0, 0
+    value, end = align(passage, item)
+    if value < least:
+        return 0.0, 0, 0
+    # The same alignment from behind ends where it starts.
+    _, back = align(passage[:end][::-1], item[::-1])
+    return value, end - back, end
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, least: float = LEAST_SCORE, share: float = RARE_SHARE) -> DataFrame:
+def find_leaks(docs: DataFrame, items: DataFrame, least: float = LEAST_SCORE) -> DataFrame:
     """``(doc_id, item_id, score, first_word, end_word)`` of every item found in a document.
 
     ``score`` runs from 0 to 1, a word-by-word copy; only ``least`` and more are
@@ -99,7 +94,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, least: float = LEAST_SCORE, sh
     null. Other columns are ignored.
     """
     items = _item_words(items).checkpoint()
-    seeds = _rare_seeds(docs, items, share).checkpoint()
+    seeds = items.select("item_id", F.explode("seeds").alias("seed"))
     longest = items.agg(F.max(F.size("words"))).first()[0] or 0
     wanted = IdFilter.of(seeds, "seed")
     reach = longest + longest // 2
@@ -132,15 +127,16 @@ def find_leaks(docs: DataFrame, items: DataFrame, least: float = LEAST_SCORE, sh
                 )
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        @functools.lru_cache(maxsize=4096)  # copies of a passage are aligned once
+        def place(passage: bytes, item: bytes) -> tuple[float, int, int]:
+            return _place(np.frombuffer(passage, np.int64), np.frombuffer(item, np.int64), least)
+
         for batch in batches:
             scores, starts, ends = [], [], []
             for at, passage, words in zip(*[batch.column(c) for c in ("at", "passage", "words")], strict=True):
-                passage, words = passage.values.to_numpy(), words.values.to_numpy()
-                value, end = align(passage, words)
-                # The same alignment from behind ends where it starts.
-                _, back = align(passage[:end][::-1], words[::-1]) if value >= least else (0, 0)
+                value, start, end = place(passage.values.to_numpy().tobytes(), words.values.to_numpy().tobytes())
                 scores.append(value)
-                starts.append(at.as_py() + end - back)
+                starts.append(at.as_py() + start)
                 ends.append(at.as_py() + end)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("item_id"), pa.array(scores, pa.float64()), pa.array(starts, pa.int64()), pa.array(ends, pa.int64())],
