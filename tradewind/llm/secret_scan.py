@@ -102,36 +102,62 @@ def randomness(text: Column) -> Column:
     for pattern, letters, fewest in reversed(ENCODINGS):
         size = F.when(text.rlike(pattern), letters).otherwise(size)
         least = F.when(text.rlike(pattern), fewest).otherwise(least)
-    codes = F.transform(F.sequence(F.lit(1), F.length(text)), lambda i: F.ascii(F.substr(text, i, F.lit(1))))
+    codes = F.transform(F.regexp_extract_all(text, F.lit("(?s)."), F.lit(0)), F.ascii)
 
     def total(values: Column, of) -> Column:
         return F.aggregate(values, F.lit(0.0), lambda s, x: s + of(x).cast("double"))
 
+    # The squared count of a character is 1 + 3 + 5 ... over its places in the sorted string.
+    def tally(t: Column, c: Column) -> Column:
+        run = F.when(t["last"] == c, t["run"] + 2).otherwise(F.lit(1))
+        return F.struct(c.alias("last"), run.alias("run"), (t["sum"] + run.cast("double")).alias("sum"))
+
+    def neighbours(x: Column) -> Column:
+        return F.zip_with(
+            F.slice(x, 1, F.size(x) - 1), F.slice(x, 2, F.size(x) - 1), lambda a, b: F.struct(a.alias("a"), b.alias("b"))
+        )
+
+    # Sums over the characters become fields, so that each is computed once per string.
+    def sums(s: Column) -> Column:
+        x = s["codes"]
+        zero = F.struct(F.lit(-1).alias("last"), F.lit(0).alias("run"), F.lit(0.0).alias("sum"))
+        return F.struct(
+            x.alias("codes"), s["k"].alias("k"), s["least"].alias("least"), neighbours(x).alias("pairs"),
+            (total(x, lambda c: c) / F.size(x).cast("double")).alias("mean"),
+            F.aggregate(F.sort_array(x), zero, tally)["sum"].alias("squares"),
+            total(x, lambda c: c.between(48, 57).cast("int")).alias("digits"),
+        )
+
+    def spreads(s: Column) -> Column:
+        mean, pairs = s["mean"], s["pairs"]
+        return F.struct(
+            F.size(s["codes"]).alias("n"), *[s[c].alias(c) for c in ("k", "least", "squares", "digits")],
+            total(pairs, lambda p: (p["a"].between(48, 57) != p["b"].between(48, 57)).cast("int")).alias("changes"),
+            total(s["codes"], lambda c: F.pow(c - mean, 2)).alias("variance"),
+            total(pairs, lambda p: (p["a"] - mean) * (p["b"] - mean)).alias("lagged"),
+        )
+
     def judge(s: Column) -> Column:
-        x, n, k = s["codes"], F.size(s["codes"]).cast("double"), s["k"].cast("double")
-        squares = total(F.array_distinct(x), lambda c: F.pow(F.size(F.filter(x, lambda y: y == c)), 2))
-        chi = (k / n * squares - n) / (k - 1)
+        n, k = s["n"].cast("double"), s["k"].cast("double")
+        chi = (k / n * s["squares"] - n) / (k - 1)
         spread = 2 / (9 * (k - 1))
         uneven = _upper_tail((F.pow(F.greatest(chi, F.lit(0.0)), 1 / 3) - (1 - spread)) / F.sqrt(spread))
 
-        pairs = F.zip_with(
-            F.slice(x, 1, F.size(x) - 1), F.slice(x, 2, F.size(x) - 1), lambda a, b: F.struct(a.alias("a"), b.alias("b"))
-        )
-        digits = total(x, lambda c: c.between(48, 57).cast("int"))
-        both = 2 * digits * (n - digits)
-        runs = 1 + total(pairs, lambda p: (p["a"].between(48, 57) != p["b"].between(48, 57)).cast("int"))
+        both = 2 * s["digits"] * (n - s["digits"])
+        runs = 1 + s["changes"]
         deviation = F.sqrt(both * (both - n) / (n * n * (n - 1)))
         clumped = F.when(deviation > 0, 2 * _upper_tail(F.abs(runs - both / n - 1) / deviation)).otherwise(1.0)
 
-        mean = total(x, lambda c: c) / n
-        variance = total(x, lambda c: F.pow(c - mean, 2))
-        lagged = total(pairs, lambda p: (p["a"] - mean) * (p["b"] - mean))
-        serial = F.when(variance > 0, 2 * _upper_tail(F.abs(lagged / variance + 1 / n) * F.sqrt(n))).otherwise(0.0)
+        serial = F.when(
+            s["variance"] > 0, 2 * _upper_tail(F.abs(s["lagged"] / s["variance"] + 1 / n) * F.sqrt(n))
+        ).otherwise(0.0)
         p = F.least(F.lit(1.0), 3 * F.least(uneven, clumped, serial))
-        return F.struct(F.size(x).alias("n"), F.when(n >= s["least"], p).alias("p"))
+        return F.struct(s["n"].alias("n"), F.when(n >= s["least"], p).alias("p"))
 
     state = F.array(F.struct(codes.alias("codes"), size.alias("k"), least.alias("least")))
-    return F.transform(state, judge)[0]
+    for step in (sums, spreads, judge):
+        state = F.transform(state, step)
+    return state[0]
 
 
 def _length_class(n: Column) -> Column:
