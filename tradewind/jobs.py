@@ -14,7 +14,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradewind.plans import approx, customers, delivery, geo, layers, learning, model, quality, sales, warehouse
+from tradewind.plans import approx, customers, delivery, geo, layers, learning, model, quality, risk, sales, warehouse
 from tradewind.session import run_folder, warehouse_root
 from tradewind.streaming import jobs as streaming
 from tradewind.sources import ingest
@@ -26,6 +26,8 @@ log = logging.getLogger(__name__)
 
 # The exports cover purchases up to the end of 2023; recency is measured from the next day.
 REPORT_AS_OF = dt.date(2024, 1, 1)
+# Late-delivery risk is learned from orders before this day and given for those from then on.
+RISK_FROM = dt.date(2023, 7, 1)
 
 
 def _fact(m: Marketplace) -> DataFrame:
@@ -410,3 +412,9 @@ def rfm_cluster_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 def review_sentiment_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     model_path = f"{run_folder(spark, 'review-sentiment')}/model"
     return learning.review_sentiment_classifier(Marketplace(spark, source_dir).order_reviews, model_path)
+
+
+def late_delivery_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = Marketplace(spark, source_dir)
+    model_path = f"{run_folder(spark, 'late-delivery-risk')}/models"
+    return risk.late_delivery_risk(m.shop_orders, m.order_items, m.buyers, m.sellers, RISK_FROM, model_path)
