@@ -14,7 +14,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradewind.plans import approx, customers, delivery, geo, layers, learning, model, quality, risk, sales, warehouse
+from tradewind.plans import approx, customers, delivery, geo, layers, learning, model, quality, risk, sales, star, warehouse
 from tradewind.session import run_folder, warehouse_root
 from tradewind.streaming import jobs as streaming
 from tradewind.sources import ingest
@@ -376,6 +376,11 @@ def fact_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.write_fact_order_items(spark, source_dir, warehouse_root(spark))
 
 
+def dashboard_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = Marketplace(spark, source_dir)
+    return star.relationships(star.publish(spark, _raw_tables(m), warehouse_root(spark)))
+
+
 # --- streaming ------------------------------------------------------------------
 # Each run lands in a fresh folder under the warehouse root, with its own checkpoint;
 # re-running a stream with the same folders resumes it instead.
