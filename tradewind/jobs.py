@@ -14,7 +14,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradewind.plans import approx, customers, delivery, geo, layers, learning, model, quality, risk, sales, star, warehouse
+from tradewind.plans import approx, customers, dashboard, delivery, geo, layers, learning, model, quality, reviews, risk, sales, star, warehouse
 from tradewind.session import run_folder, warehouse_root
 from tradewind.streaming import jobs as streaming
 from tradewind.sources import ingest
@@ -332,6 +332,28 @@ def seller_customer_distance(spark: SparkSession, source_dir: str) -> DataFrame:
     return geo.seller_customer_distance(fact, m.sellers, geo.zip_centroids(m.geolocation))
 
 
+def late_delivery_causes(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = Marketplace(spark, source_dir)
+    return delivery.late_delivery_causes(m.shop_orders, m.order_items, m.buyers, m.order_reviews)
+
+
+def review_complaint_words(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = Marketplace(spark, source_dir)
+    return reviews.review_complaint_words(m.order_reviews, m.order_items, _products(m))
+
+
+def seller_review_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reviews.seller_review_trend(_item_fact(Marketplace(spark, source_dir)))
+
+
+# --- dashboard --------------------------------------------------------------
+
+
+def dashboard_sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = Marketplace(spark, source_dir)
+    return dashboard.dashboard_sales_cube(_item_fact(m, ("customer_state",)), _products(m))
+
+
 # --- approximate figures --------------------------------------------------------
 
 

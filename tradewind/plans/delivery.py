@@ -7,14 +7,14 @@ by ``86400 * n`` or ``3600 * n`` before the half-away-from-zero rounding.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradewind.functions.calendar import month_start
 from tradewind.functions.numeric import pct_r2, pct_r2_sql, r2_sql, ratio_r2
 from tradewind.functions.text import has_text, trim_ws
 from tradewind.functions.timeparse import seconds_between
-from tradewind.plans.model import PARSED_ORDERS_CTE, normalize_order_timestamps
+from tradewind.plans.model import PARSED_ORDERS_CTE, normalize_order_timestamps, order_review_scores
 
 DAY = 86400
 HOUR = 3600
@@ -264,3 +264,63 @@ WEEKDAY_HOUR_ORDERS_SQL = f"""WITH {PARSED_ORDERS_CTE}
 SELECT CAST(dayofweek(order_purchase_timestamp) AS INTEGER) AS day_of_week,
   CAST(hour(order_purchase_timestamp) AS INTEGER) AS hour, count(DISTINCT order_id) AS orders
 FROM parsed_orders WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1, 2"""
+
+
+def late_delivery_causes(
+    shop_orders: DataFrame, order_items: DataFrame, buyers: DataFrame, order_reviews: DataFrame
+) -> DataFrame:
+    """Per customer state and cause: late orders, their share of the state's, how late they were and how they were rated.
+
+    The seller held an order up if it reached the carrier after the shipping
+    limit of one of its items; otherwise the carrier did. The cause is unknown
+    without a handover time or without items. Only late orders go into the joins.
+    """
+    carrier, deliv, est = (
+        F.col(c) for c in ("order_delivered_carrier_date", "order_delivered_customer_date", "order_estimated_delivery_date")
+    )
+    late = _distinct_orders(shop_orders).where(deliv > est)
+    people = buyers.select("customer_id", "customer_state").dropDuplicates(["customer_id"])
+    limits = order_items.groupBy("order_id").agg(F.min("shipping_limit_date").alias("first_limit"))
+    cause = (
+        F.when(carrier.isNull() | F.col("first_limit").isNull(), "unknown")
+        .when(carrier > F.col("first_limit"), "seller")
+        .otherwise("carrier")
+    )
+    g = (
+        late.join(people, "customer_id", "left")
+        .join(limits, "order_id", "left")
+        .join(order_review_scores(order_reviews), "order_id", "left")
+        .groupBy("customer_state", cause.alias("cause"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum(seconds_between(deliv, est)).alias("secs"),
+            F.sum("review_score").alias("score"),
+            F.count("review_score").alias("scored"),
+        )
+    )
+    # At most three rows per state.
+    of_state = F.sum("n").over(Window.partitionBy("customer_state"))
+    return g.select(
+        "customer_state",
+        "cause",
+        F.col("n").alias("late_orders"),
+        pct_r2(F.col("n"), of_state).alias("state_share_pct"),
+        ratio_r2(F.col("secs"), F.col("n") * DAY).alias("avg_days_late"),
+        ratio_r2(F.col("score"), F.col("scored")).alias("avg_review_score"),
+    )
+
+
+LATE_DELIVERY_CAUSES_SQL = f"""WITH {PARSED_ORDERS_CTE},
+late AS (SELECT DISTINCT * FROM parsed_orders WHERE order_delivered_customer_date > order_estimated_delivery_date),
+b AS (SELECT DISTINCT customer_id, customer_state FROM buyers),
+l AS (SELECT order_id, min(shipping_limit_date) AS first_limit FROM order_items GROUP BY order_id),
+r AS (SELECT order_id, max(review_score) AS score FROM order_reviews GROUP BY order_id),
+c AS (SELECT customer_state, score,
+    {_secs_sql('order_delivered_customer_date', 'order_estimated_delivery_date')} AS secs,
+    CASE WHEN order_delivered_carrier_date IS NULL OR first_limit IS NULL THEN 'unknown'
+      WHEN order_delivered_carrier_date > first_limit THEN 'seller' ELSE 'carrier' END AS cause
+  FROM late LEFT JOIN b USING (customer_id) LEFT JOIN l USING (order_id) LEFT JOIN r USING (order_id)),
+states AS (SELECT customer_state, count(*) AS n FROM c GROUP BY customer_state)
+SELECT c.customer_state, cause, count(*) AS late_orders, {pct_r2_sql('count(*)', 'max(states.n)')} AS state_share_pct,
+  {r2_sql('sum(secs)', f'count(*) * {DAY}')} AS avg_days_late, {r2_sql('sum(score)', 'count(score)')} AS avg_review_score
+FROM c JOIN states ON c.customer_state IS NOT DISTINCT FROM states.customer_state GROUP BY c.customer_state, cause"""
