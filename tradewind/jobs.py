@@ -14,7 +14,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradewind.plans import approx, customers, dashboard, delivery, geo, layers, learning, model, quality, reviews, risk, sales, star, warehouse
+from tradewind.plans import approx, customers, dashboard, delivery, forecast, geo, layers, learning, model, quality, reviews, risk, sales, star, warehouse
 from tradewind.session import run_folder, warehouse_root
 from tradewind.streaming import jobs as streaming
 from tradewind.sources import ingest
@@ -445,3 +445,15 @@ def late_delivery_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     m = Marketplace(spark, source_dir)
     model_path = f"{run_folder(spark, 'late-delivery-risk')}/models"
     return risk.late_delivery_risk(m.shop_orders, m.order_items, m.buyers, m.sellers, RISK_FROM, model_path)
+
+
+def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = Marketplace(spark, source_dir)
+    demand = forecast.monthly_demand(m.order_items, m.shop_orders, _products(m), REPORT_AS_OF)
+    return forecast.demand_forecast(demand, REPORT_AS_OF)
+
+
+def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = Marketplace(spark, source_dir)
+    histories = forecast.purchase_histories(m.shop_orders, m.buyers, m.order_payments, REPORT_AS_OF)
+    return forecast.customer_lifetime_value(histories)
