@@ -14,7 +14,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradewind.plans import approx, customers, dashboard, delivery, forecast, geo, layers, learning, model, quality, reviews, risk, sales, star, warehouse
+from tradewind.plans import approx, customers, dashboard, delivery, forecast, geo, history, layers, learning, model, quality, reviews, risk, sales, star, warehouse
 from tradewind.session import run_folder, warehouse_root
 from tradewind.streaming import jobs as streaming
 from tradewind.sources import ingest
@@ -354,6 +354,21 @@ def dashboard_sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     return dashboard.dashboard_sales_cube(_item_fact(m, ("customer_state",)), _products(m))
 
 
+def sales_time_intelligence(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboard.sales_time_intelligence(_item_fact(Marketplace(spark, source_dir)))
+
+
+def second_purchase_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.second_purchase_curve(_item_fact(Marketplace(spark, source_dir)))
+
+
+def dim_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the person dimension with address history to the cleaned layer and return it."""
+    m = Marketplace(spark, source_dir)
+    people = history.dim_customer_history(m.shop_orders, m.buyers)
+    return spark.table(layers.write_table(people, "cleaned", "dim_customer_history", warehouse_root(spark)))
+
+
 # --- approximate figures --------------------------------------------------------
 
 

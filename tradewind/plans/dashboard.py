@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradewind.functions.numeric import MONEY
+from tradewind.functions.numeric import MONEY, r2_sql, ratio_r2
 from tradewind.plans.model import DIM_PRODUCTS_CTE, FACT_ITEM_GRAIN_CTE
 
 PERIODS = ("month", "year", "all")
+_ACTIVE_DAYS = 365
 
 
 def dashboard_sales_cube(fact: DataFrame, products_dim: DataFrame) -> DataFrame:
@@ -73,3 +74,72 @@ FROM f GROUP BY GROUPING SETS (
   (month, category, customer_state), (month, category), (month, customer_state), (month),
   (year, category, customer_state), (year, category), (year, customer_state), (year),
   (category, customer_state), (category), (customer_state), ())"""
+
+
+def sales_time_intelligence(fact: DataFrame) -> DataFrame:
+    """Each day's revenue, to-date sums, growth on the year before and customers active in the last 365 days.
+
+    A person is active from a purchase until 364 days later. Where such spells
+    touch they are one, so each person adds 1 when a spell starts and takes it away
+    when it ends; a running sum over days then counts everyone once. The windows
+    over days run on one row per day.
+    """
+    dated = fact.where("order_date IS NOT NULL")
+    person_days = dated.select("customer_unique_id", F.col("order_date").alias("d")).distinct()
+    visits = Window.partitionBy("customer_unique_id").orderBy("d")
+    previous, following = F.col("previous"), F.col("following")
+    starts = F.when(previous.isNull() | (F.date_diff("d", previous) >= _ACTIVE_DAYS), F.struct(F.col("d").alias("day"), F.lit(1).alias("change")))
+    ends = F.when(
+        following.isNull() | (F.date_diff(following, "d") >= _ACTIVE_DAYS),
+        F.struct(F.date_add("d", _ACTIVE_DAYS).alias("day"), F.lit(-1).alias("change")),
+    )
+    changes = (
+        person_days.where("customer_unique_id IS NOT NULL")
+        .select("d", F.lag("d").over(visits).alias("previous"), F.lead("d").over(visits).alias("following"))
+        .select(F.explode(F.array_compact(F.array(starts, ends))).alias("c"))
+        .groupBy(F.col("c.day").alias("date_key"))
+        .agg(F.sum("c.change").alias("change"))
+    )
+    sold = dated.groupBy(F.col("order_date").alias("date_key")).agg(F.sum("item_total").alias("revenue"))
+    days = sold.agg(F.explode(F.sequence(F.min("date_key"), F.max("date_key"))).alias("date_key"))
+
+    def to_date(period: str) -> Column:
+        part = Window.partitionBy(F.trunc("date_key", period)).orderBy("date_key")
+        return F.sum("revenue").over(part).cast(MONEY)
+
+    # One row per day of the calendar, whatever the number of sales.
+    daily = (
+        days.join(sold, "date_key", "left")
+        .join(changes, "date_key", "left")
+        .select("date_key", F.coalesce("revenue", F.lit(0)).cast(MONEY).alias("revenue"), F.coalesce("change", F.lit(0)).alias("change"))
+        .select(
+            "date_key",
+            "revenue",
+            to_date("month").alias("month_to_date"),
+            to_date("year").alias("year_to_date"),
+            F.sum("change").over(Window.orderBy("date_key")).alias("active_customers"),
+        )
+    )
+    year_before = daily.select(F.col("date_key").alias("before"), F.col("year_to_date").alias("previous_year_to_date"))
+    grown, base = F.col("year_to_date") - F.col("previous_year_to_date"), F.col("previous_year_to_date")
+    return daily.join(year_before, F.col("before") == F.add_months("date_key", -12), "left").select(
+        "date_key",
+        "revenue",
+        "month_to_date",
+        "year_to_date",
+        "previous_year_to_date",
+        ratio_r2(grown * 10000, base * 100).alias("growth_pct"),
+        "active_customers",
+    )
+
+
+SALES_TIME_INTELLIGENCE_SQL = f"""WITH {FACT_ITEM_GRAIN_CTE},
+f AS (SELECT order_date AS d, customer_unique_id AS u, item_total FROM fact WHERE order_date IS NOT NULL),
+days AS (SELECT CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS d FROM f),
+s AS (SELECT days.d, CAST(coalesce(sum(item_total), 0) AS DECIMAL(18,2)) AS revenue FROM days LEFT JOIN f USING (d) GROUP BY 1),
+a AS (SELECT days.d, count(DISTINCT u) AS active FROM days JOIN (SELECT DISTINCT d, u FROM f) f ON f.d > days.d - {_ACTIVE_DAYS} AND f.d <= days.d GROUP BY 1),
+t AS (SELECT d, revenue, CAST(sum(revenue) OVER (PARTITION BY date_trunc('month', d) ORDER BY d) AS DECIMAL(18,2)) AS mtd,
+    CAST(sum(revenue) OVER (PARTITION BY year(d) ORDER BY d) AS DECIMAL(18,2)) AS ytd FROM s)
+SELECT t.d AS date_key, t.revenue, t.mtd AS month_to_date, t.ytd AS year_to_date, p.ytd AS previous_year_to_date,
+  {r2_sql('(t.ytd - p.ytd) * 10000', 'p.ytd * 100')} AS growth_pct, coalesce(active, 0) AS active_customers
+FROM t LEFT JOIN t p ON p.d = CAST(t.d - INTERVAL 1 YEAR AS DATE) LEFT JOIN a ON a.d = t.d"""
