@@ -14,7 +14,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradewind.plans import approx, customers, dashboard, delivery, forecast, geo, history, layers, learning, model, quality, reviews, risk, sales, star, warehouse
+from tradewind.plans import approx, customers, dashboard, delivery, forecast, geo, history, layers, learning, model, pricing, quality, reviews, risk, sales, star, warehouse
 from tradewind.session import run_folder, warehouse_root
 from tradewind.streaming import jobs as streaming
 from tradewind.sources import ingest
@@ -369,6 +369,11 @@ def dim_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.table(layers.write_table(people, "cleaned", "dim_customer_history", warehouse_root(spark)))
 
 
+def category_price_elasticity(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = Marketplace(spark, source_dir)
+    return pricing.category_price_elasticity(_item_fact(m), _products(m))
+
+
 # --- approximate figures --------------------------------------------------------
 
 
