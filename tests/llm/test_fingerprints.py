@@ -1,11 +1,8 @@
 """Fingerprints: peeling finds exactly the passages that differ."""
 
-import hashlib
-
 import numpy as np
 
 from tradewind.llm import fingerprints as fp
-from tradewind.llm.tables import documents
 
 
 def test_peeling_finds_the_difference():
@@ -34,30 +31,24 @@ def test_likeness_equals_set_comparison():
         assert abs(near - (2 * len(sets[i] & sets[j]) / both if both else 1)) < 1e-12
 
 
-def check(spark, docs):
-    rows = sorted(docs.select("doc_id", "text").collect(), key=lambda r: (r[0] is not None, r[0] or 0, r[1] or ""))
-    got = sorted(fp.compare_with_edits(docs).collect(), key=lambda r: (r[0] is not None, r[0] or 0))
-    assert len(got) == len(rows)
-    texts = [r["text"] or "" for r in rows]
-    for i, r in enumerate(got):
-        text, following = texts[i], texts[(i + 1) % len(texts)]
-        half = len(text) // 2
-        want = text[: len(text) - half] + following[:half]
-        assert (r["doc_id"], r["n_chars"]) == (rows[i]["doc_id"], len(text))
-        assert r["edited_sha256"] == hashlib.sha256(want.encode()).hexdigest()
-        assert 0 <= r["near_edited"] <= 1 and 0 <= r["near_next"] <= 1
-        assert (r["near_next"] == 1) >= (text == following)
-    return got
-
-
-def test_every_document_meets_the_next(spark, sf001):
-    got = check(spark, documents(spark, sf001))
-    longer = [r for r in got if r["n_chars"] > 300]
-    assert np.mean([r["near_edited"] > r["near_next"] for r in longer]) > 0.97
-
-
-def test_odd_rows(spark):
-    rows = [(None, "x"), (7, None), (-5, ""), (10**12, "same words here"), (10**12 + 1, "same words here"), (8, "y z " * 30000)]
-    check(spark, spark.createDataFrame(rows, "doc_id bigint, text string").selectExpr("*", "1 as run", "2 as key"))
-    check(spark, spark.createDataFrame(rows[:1], "doc_id bigint, text string"))
-    assert fp.compare_with_edits(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
+def test_stored_fingerprints_tell_the_difference():
+    lines = [f"line number {i} of a text" for i in range(60)]
+    texts = ["\n".join(lines), "\n".join([*lines[:20], "another line", *lines[21:]]), "\n".join(reversed([*lines, *map(str, range(200))]))]
+    digest, row = fp.passages(texts)
+    sets = [set(digest[row == i].tolist()) for i in range(3)]
+    sketches = fp.Sketches(3, fp.CELLS)
+    sketches.add(digest, row)
+    stored = [sketches.encoded(i, len(sets[i])) for i in range(3)]
+    left, right = fp.stored_difference(stored[0], stored[1])
+    assert set(left) == sets[0] - sets[1] and set(right) == sets[1] - sets[0] and left and right
+    assert fp.stored_difference(stored[0], stored[0]) == ([], [])
+    assert fp.stored_difference(stored[0], stored[2]) is None
+
+
+def test_versions_in_odd_rows(spark):
+    rows = [(1, None, ""), (1, None, ""), (None, "a b\nc", None), (2, "same words here", "same words here"), (3, "y z " * 300000, "y z")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, old string").selectExpr("*", "'x' as near_old", "1 as n")
+    got = fp.compare_versions(docs, "text", ["old"])
+    assert got.columns == ["doc_id", "n", "text", "old", "near_old"]
+    assert [r["near_old"] for r in got.collect()][:4] == [1, 1, 0, 1]
+    assert fp.compare_versions(docs.limit(0), "text", ["old"]).count() == 0

@@ -12,21 +12,18 @@ the sketch can hold, and a larger one is tried.
 from __future__ import annotations
 
 import base64
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradewind.llm.tables import documents
-from tradewind.llm.textarrays import Words, blocks, combine, mix
+from tradewind.llm.textarrays import Words, blocks, combine, mix, utf8
 
 CELLS = 24
 _HASHES = 3
-_MAX_RUNS = 100_000
-_GROUP_CHARS = 300_000
+_GROUP_BYTES = 1 << 20  # of text compared in one go
 
 
 def passages(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -116,9 +113,26 @@ class Sketches:
 
     def encoded(self, row: int, passages_held: int) -> str:
         part = slice(row * self.cells, (row + 1) * self.cells)
-        raw = self.count[part].astype("<i4").tobytes() + self.total[part].astype("<u8").tobytes()
+        raw = b"".join(x[part].astype("<i8").tobytes() for x in (self.count, self.total.view(np.int64), self.check.view(np.int64)))
         return f"{passages_held}:" + base64.b64encode(raw).decode()
 
+    @classmethod
+    def decoded(cls, fingerprint: str) -> Sketches:
+        """The sketch of one stored fingerprint."""
+        raw = np.frombuffer(base64.b64decode(fingerprint.split(":")[1]), dtype="<i8").reshape(3, -1)
+        out = cls(1, raw.shape[1])
+        out.count, out.total, out.check = raw[0].copy(), raw[1].copy().view(np.uint64), raw[2].copy().view(np.uint64)
+        return out
+
+
+def stored_difference(left: str, right: str) -> tuple[list[int], list[int]] | None:
+    """Digests of the passages that only one of two stored fingerprints has; none if there are too many to tell.
+
+    The texts can then be compared by ``likeness``, which takes larger sketches.
+    """
+    digest, _, side, clean = (Sketches.decoded(left) - Sketches.decoded(right)).peel()
+    return (digest[side == 1].tolist(), digest[side == -1].tolist()) if clean[0] else None
+
 
 def _starts(row: np.ndarray, n: int) -> np.ndarray:
     return np.searchsorted(row, np.arange(n + 1))
@@ -152,98 +166,42 @@ def likeness(digest: np.ndarray, row: np.ndarray, n: int, left: np.ndarray, righ
     return np.where(both > 0, 1 - differ / np.maximum(both, 1), 1.0)
 
 
-def edited(text: str, following: str) -> str:
-    """The text with its second half replaced by the start of the following one."""
-    half = len(text) // 2
-    return text[: len(text) - half] + following[:half]
-
-
-def _neighbours(docs: DataFrame) -> DataFrame:
-    """Documents in runs of neighbouring ids; each run ends with the first document after it.
+def compare_versions(rows: DataFrame, text: str, others: list[str]) -> DataFrame:
+    """Replace text columns by their fingerprints and add how alike they are.
 
-    Runs are equal ranges of ids, at most ``_MAX_RUNS``, so the table of their
-    first ids is small whatever the size of the corpus.
+    ``near_<other>`` is the likeness of ``text`` to each of ``others``, from 0 to 1. Null
+    texts are empty, and two texts without words are alike. Other columns stay as
+    they are, unless they have the name of a new one.
     """
-    key = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-(1 << 62)))
-    keyed = docs.select("doc_id", "text", key.alias("key"))
-    stats = keyed.where("doc_id is not null").agg(F.count(F.lit(1)), F.min("key"), F.max("key")).first()
-    count, low, high = stats[0], stats[1] or 0, stats[2] or 0
-    width = max(1, -(-(high - low + 1) // min(_MAX_RUNS, max(1, count // 500))))
-    keyed = keyed.withColumn("run", F.greatest(F.lit(-1), F.floor((F.col("key") - low) / F.lit(width))).cast("bigint"))
-    firsts = keyed.groupBy("run").agg(F.min("key").alias("key")).collect()  # at most _MAX_RUNS + 2 rows
-    order = sorted((r["run"], r["key"]) for r in firsts)
-    ends = [(key, order[i - 1][0]) for i, (_, key) in enumerate(order)]
-    ends_df = docs.sparkSession.createDataFrame(ends, "key bigint, run bigint")
-    copies = keyed.drop("run").join(F.broadcast(ends_df), "key")
-    return (
-        keyed.withColumn("after", F.lit(False))
-        .unionByName(copies.withColumn("after", F.lit(True)))
-        .repartition("run")
-        .sortWithinPartitions("run", "after", "key", "text")
-        .select("run", "after", "doc_id", "text")
-    )
-
-
-def compare_with_edits(docs: DataFrame) -> DataFrame:
-    """Fingerprint each document, its edited text and its likeness to both neighbours in content.
-
-    ``docs`` has ``doc_id`` (a whole number) and ``text``; other columns are
-    ignored. The document after the last is the first. Null texts are empty;
-    a null id comes before all others; documents of one id follow each other by
-    text. A document alone in its table follows itself.
-    """
-    names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
-
-    def work(ids: list, texts: list[str]) -> pa.RecordBatch:
-        """``texts`` has one text more than ``ids``."""
-        n = len(ids)
-        changed = [edited(texts[i], texts[i + 1]) for i in range(n)]
-        digest, row = passages(texts + changed)
-        total = len(texts) + n
+    texts = [text, *others]
+    nears = [f"near_{other}" for other in others]
+    kept = [c for c in rows.columns if c not in texts and c not in nears]
+
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+        n = len(batch)
+        digest, row = passages([t or "" for c in texts for t in batch.column(c).to_pylist()])
+        total = len(texts) * n
         base = Sketches(total, CELLS)
         base.add(digest, row)
         held = np.bincount(row, minlength=total).tolist()
-        here = np.arange(n)
-        near = likeness(digest, row, total, np.tile(here, 2), np.concatenate([here + n + 1, here + 1]))
-        return pa.RecordBatch.from_arrays(
-            [
-                pa.array(ids, pa.int64()),
-                pa.array([len(t) for t in texts[:n]], pa.int64()),
-                pa.array([hashlib.sha256(t.encode()).hexdigest() for t in changed]),
-                pa.array([base.encoded(i, held[i]) for i in range(n)]),
-                pa.array([base.encoded(i, held[i]) for i in range(n + 1, total)]),
-                pa.array(near[:n]),
-                pa.array(near[n:]),
-            ],
-            names,
-        )
+        near = likeness(digest, row, total, np.tile(np.arange(n), len(others)), np.arange(n, total))
+        columns = [batch.column(c) for c in kept]
+        columns += [pa.array([base.encoded(i, held[i]) for i in range(k * n, (k + 1) * n)], pa.string()) for k in range(len(texts))]
+        columns += [pa.array(near[k * n : (k + 1) * n], pa.float64()) for k in range(len(others))]
+        return pa.RecordBatch.from_arrays(columns, [*kept, *texts, *nears])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        run, closed, ids, texts, size = None, False, [], [], 0
         for batch in batches:
-            columns = [batch.column(name).to_pylist() for name in ("run", "after", "doc_id", "text")]
-            for at, after, doc_id, text in zip(*columns, strict=True):
-                if at != run:
-                    run, closed, ids, texts, size = at, False, [], [], 0
-                if closed:
-                    continue
-                texts.append(text or "")
-                size += len(texts[-1])
-                closed = after
-                if after or size > _GROUP_CHARS:
-                    if ids:
-                        yield work(ids, texts)
-                    ids, texts, size = [], texts[-1:], 0
-                if not after:
-                    ids.append(doc_id)
-
-    schema = (
-        "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, "
-        "edited_fingerprint string, near_edited double, near_next double"
-    )
-    return _neighbours(docs).mapInArrow(compare, schema)
-
-
-def fingerprint_corpus(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fingerprint all documents and compare each with its edited text and the next document."""
-    return compare_with_edits(documents(spark, source_dir))
+            size = np.cumsum(sum(np.diff(utf8(batch.column(c))[0]) for c in texts))
+            lo = 0
+            while lo < len(batch):
+                start = size[lo - 1] if lo else 0
+                hi = max(lo + 1, int(np.searchsorted(size, start + _GROUP_BYTES, side="right")))
+                yield work(batch.slice(lo, hi - lo))
+                lo = hi
+
+    given = rows.select(*kept, *texts)
+    schema = given
+    for name in nears:
+        schema = schema.withColumn(name, F.lit(0.0))
+    return given.mapInArrow(compare, schema.schema)
