@@ -35,7 +35,8 @@ def test_held_out_accuracy(spark, sf001):
 
 
 def test_odd_rows(spark, sf001):
-    model = tox.fit_toxicity(tox.training_rows(spark, sf001))
+    labels = tox.training_labels(spark, sf001)
+    model = tox.fit_toxicity(documents(spark, sf001), labels)
     # Made-up insults for the test.
     insults = "  é you stupid idiot, pathetic worthless moron\n"
     rows = [(None, None), (1, ""), (1, ""), (2, " \n"), (3, insults), (4, "fine words " * 50000)]
@@ -45,5 +46,25 @@ def test_odd_rows(spark, sf001):
     assert {r["doc_id"] for r in got if r["score"] >= 0.5} == {3}
     (span,) = next(r["passages"] for r in got if r["doc_id"] == 3)
     assert "stupid idiot, pathetic worthless moron" in insults[span["start"] : span["end"]]
-    none = tox.fit_toxicity(spark.createDataFrame([], "doc_id bigint, toxic int, text string"))
+    none = tox.fit_toxicity(docs, labels.limit(0))
     assert {r["score"] < 0.5 for r in tox.score_toxicity(docs, none).collect()} == {True}
+
+
+def test_texts_stay_in_place(spark, sf001, monkeypatch):
+    """Even with labels too many to broadcast, fitting shuffles no text."""
+    shuffled = []
+
+    def check(sample):
+        plan = sample._jdf.queryExecution().executedPlan().toString()
+        shuffled.extend(line for line in plan.splitlines() if "text" in line and "BroadcastExchange" not in line and "Exchange" in line)
+        shuffled.extend(line for line in plan.splitlines() if "SortMergeJoin" in line)
+        return np.zeros((tox._BUCKETS * (len(tox._STEMS) + 1), 2), dtype=np.float32)
+
+    monkeypatch.setattr(tox, "_count_words", check)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tox.fit_toxicity(documents(spark, sf001), tox.training_labels(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert shuffled == []

@@ -37,5 +37,17 @@ def with_position(
     )
 
 
+def hashed_sample(df: DataFrame, most: int, *columns: str) -> DataFrame:
+    """The ``most`` rows with the smallest hashes of ``columns``, or all if there are fewer.
+
+    Rows are counted first, so that only about twice as many as wanted are sorted.
+    """
+    count = df.count()
+    order = F.shiftrightunsigned(F.xxhash64(*columns), 1)
+    if count > 2 * most + 1000:
+        df = df.where(order < int((2 * most + 1000) / count * (1 << 63)))
+    return df.orderBy(order, *columns).limit(most)
+
+
 def text_or_empty(column: str) -> Column:
     return F.coalesce(F.col(column), F.lit(""))

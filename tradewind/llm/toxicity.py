@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewind.llm.tables import documents
+from tradewind.llm.tables import documents, hashed_sample
 from tradewind.llm.textarrays import Words, blocks
 
 # Labelled texts used for word counts and for calibration, at most (half of them toxic).
@@ -191,24 +191,22 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(beta[0]), float(max(beta[1], 1e-3))
 
 
-def fit_toxicity(labelled: DataFrame, counted: int = COUNTED_TEXTS, calibration: int = CALIBRATION_TEXTS) -> ToxicityModel:
-    """Fit on ``(doc_id, toxic, text)``; rows with a null label are ignored.
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, counted: int = COUNTED_TEXTS, calibration: int = CALIBRATION_TEXTS
+) -> ToxicityModel:
+    """Fit on the texts of ``(doc_id, text)`` that ``(doc_id, toxic)`` labels 0 or 1; other labels are ignored.
 
     At most ``counted`` texts give the word counts and ``calibration`` others the
     calibration, half of them toxic if there are so many, chosen by a hash of
     the id. Without examples of both classes every document gets the same score.
     """
-    known = labelled.where("toxic in (0, 1)")
-    order = F.xxhash64(F.col("doc_id"), F.lit("sample"))
+    known = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     half = (counted + calibration) // 2
-    # The choice is made on ids alone and has a fixed bound, so it can be sent to every task.
-    picks = [
-        known.where(F.col("toxic") == k).select("doc_id", order.alias("o")).orderBy("o", "doc_id").limit(half)
-        for k in (0, 1)
-    ]
-    chosen = picks[0].unionByName(picks[1]).distinct()
+    picks = [hashed_sample(known.where(F.col("toxic") == k), half, "doc_id") for k in (0, 1)]
     part = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("part")), F.lit(counted + calibration))
-    sample = known.join(F.broadcast(chosen), "doc_id").select("text", F.col("toxic").cast("int"), (part < counted).alias("counts"))
+    # The choice is made on labels alone and has a fixed bound, so it is sent to the texts, not they to it.
+    chosen = picks[0].unionByName(picks[1]).distinct().withColumn("counts", part < counted)
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
     model = ToxicityModel(_count_words(sample.where("counts").select("text", "toxic")))
     counts = model.counts
@@ -269,16 +267,15 @@ def fold(doc_id: str = "doc_id"):
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % FOLDS
 
 
-def training_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Labelled documents outside the held-out fold."""
-    labels = spark.read.parquet(f"{source_dir}/labels.parquet").select("doc_id", "toxic")
-    return documents(spark, source_dir).select("doc_id", "text").join(labels.where(fold() != 0), "doc_id")
+def training_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Labels outside the held-out fold."""
+    return spark.read.parquet(f"{source_dir}/labels.parquet").select("doc_id", "toxic").where(fold() != 0)
 
 
 def score_corpus(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score all documents with a model that never saw the held-out fifth."""
-    model = fit_toxicity(training_rows(spark, source_dir))
-    scored = score_toxicity(documents(spark, source_dir), model)
+    docs = documents(spark, source_dir)
+    scored = score_toxicity(docs, fit_toxicity(docs, training_labels(spark, source_dir)))
     return scored.select(
         "doc_id",
         (fold() == 0).alias("held_out"),
