@@ -39,6 +39,7 @@ _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = False
 # ASCII letters and every byte of a longer character.
 _IS_LETTER = np.array([chr(b).isalpha() if b < 128 else True for b in range(256)])
+_IS_LETTER_OR_DIGIT = _IS_LETTER | np.array([chr(b).isdigit() if b < 128 else False for b in range(256)])
 
 
 @functools.lru_cache(maxsize=2)
@@ -117,17 +118,17 @@ def small(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.Rec
 
 
 class Words:
-    """Words of a block: maximal runs of bytes other than blanks, or of letters, within one text.
+    """Words of a block: maximal runs of bytes other than blanks, or of letters (and digits), within one text.
 
     ``start`` and ``end`` are byte positions, ``row`` the text's position in the
     block and ``first`` the index of each text's first word (one entry more
     than texts). ``hash`` ignores the case of A to Z.
     """
 
-    def __init__(self, offsets: np.ndarray, data: np.ndarray, letters: bool = False):
+    def __init__(self, offsets: np.ndarray, data: np.ndarray, letters: bool = False, digits: bool = False):
         n = len(data)
         inside = np.zeros(n + 2, dtype=bool)
-        inside[1:-1] = (_IS_LETTER if letters else _IS_WORD)[data]
+        inside[1:-1] = (_IS_LETTER_OR_DIGIT if digits else _IS_LETTER if letters else _IS_WORD)[data]
         cut = np.zeros(n + 1, dtype=bool)
         cut[offsets] = True
         self.start = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
