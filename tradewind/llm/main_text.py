@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradewind.llm.tables import hashed_sample
 from tradewind.llm.textarrays import small
 
 TRAINING_PAGES = 400  # labelled pages used to fit the weights, at most
@@ -341,8 +342,7 @@ def fit_weights(htmls: list[str], steps: int = 60) -> tuple[np.ndarray, np.ndarr
 def fit_pages(pages: DataFrame, most: int = TRAINING_PAGES) -> tuple[np.ndarray, np.ndarray]:
     """Fit on at most ``most`` pages that mark their main text, chosen by a hash of the page."""
     labelled = pages.where(F.octet_length("html") <= TRAINING_BYTES).where(F.col("html").rlike("(?i)<(article|main)[ >]"))
-    chosen = labelled.select("html", F.xxhash64("html").alias("o")).orderBy("o", "html").limit(most)
-    return fit_weights([r["html"] for r in chosen.collect()])
+    return fit_weights([r["html"] for r in hashed_sample(labelled.select("html"), most, "html").collect()])
 
 
 def main_texts(htmls: list[str | None], weights: tuple[np.ndarray, np.ndarray]) -> list[str]:
