@@ -18,7 +18,7 @@ from tradewind.session import checkpoint_root
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that are more likely toxic than not."""
-    model = toxicity.fit_toxicity(toxicity.training_rows(spark, source_dir))
+    model = toxicity.fit_toxicity(docs, toxicity.training_labels(spark, source_dir))
     toxic = toxicity.score_toxicity(docs, model).where("score >= 0.5").select("doc_id").distinct()
     return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
 
