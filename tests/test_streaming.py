@@ -61,6 +61,27 @@ def test_ingest_counts_equal_lines_across_restart(spark, src):
     assert _rows(landed) == _rows(source)
 
 
+@pytest.mark.parametrize(
+    "name, column", [("order_reviews", "review_score"), ("order_items", "price"), ("order_items", "shipping_limit_date"), ("shop_orders", "order_status")]
+)
+def test_a_file_without_a_column_is_refused(spark, src, tmp_path, name, column):
+    lines = pq.read_table(os.path.join(src, f"{name}.parquet"))
+    landing, out, checkpoint = (str(tmp_path / d) for d in ("in", "out", "checkpoint"))
+    os.mkdir(landing)
+    pq.write_table(lines.slice(0, 50), f"{landing}/{name}-0.parquet")
+
+    def ingest():
+        return streaming.stream_ingest(spark, landing, out, checkpoint, (name,)).first()["row_count"]
+
+    assert ingest() == 50
+    pq.write_table(lines.slice(50, 50).drop_columns([column]), f"{landing}/{name}-1.parquet")
+    with pytest.raises(Exception, match=f"{name}-1.parquet has no column {column}"):
+        ingest()
+    assert spark.read.parquet(f"{out}/{name}").count() == 50
+    pq.write_table(lines.slice(50, 50), f"{landing}/{name}-1.parquet")
+    assert ingest() == 100
+
+
 def test_sales_summary_stream_equals_batch(spark, src):
     landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")

@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DataType, StringType, StructField, StructType, TimestampNTZType, TimestampType
 
 from tradewind.functions.numeric import pct_r2, pct_r2_sql
 from tradewind.functions.timeparse import parse_milestone
@@ -37,16 +38,38 @@ def read_stream(
 ) -> DataFrame:
     """Lines of exports of table ``name`` arriving in ``directory``, single files or folders of part files.
 
-    Files are read with the declared schema. A damaged file, or one with a column of
-    another type, stops the stream with an error that names it, so no line is lost
-    unnoticed; the stream resumes there once the file is mended or taken away.
+    Files are read with the declared schema. A damaged file, or one that lacks a column
+    or has it with another type, stops the stream with an error that names it, so no
+    line is lost or changed unnoticed; the stream resumes there once the file is mended
+    or taken away.
     """
-    return (
-        spark.readStream.schema(raw_schema(name))
+    declared = raw_schema(name)
+    # A column that a file lacks is read as its default, which no real line has.
+    marked = StructType(
+        [StructField(f.name, f.dataType, True, dict.fromkeys(("CURRENT_DEFAULT", "EXISTS_DEFAULT"), _absent(f.dataType))) for f in declared]
+    )
+    lines = (
+        spark.readStream.schema(marked)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(f"{directory.rstrip('/')}/{pattern or f'{name}*.parquet'}")
     )
 
+    def checked(field: StructField) -> Column:
+        error = F.raise_error(F.concat(F.col("_metadata.file_path"), F.lit(f" has no column {field.name}")))
+        value = F.when(F.col(field.name) == F.expr(_absent(field.dataType)), error).otherwise(F.col(field.name))
+        return value.cast(field.dataType).alias(field.name, metadata={})
+
+    return lines.select(*[checked(f) for f in declared])
+
+
+def _absent(kind: DataType) -> str:
+    """A value outside the exports' range, in SQL."""
+    if isinstance(kind, StringType):
+        return "'\\u0001 no such column'"
+    if isinstance(kind, (TimestampType, TimestampNTZType)):
+        return f"{kind.simpleString().upper()} '0001-01-01 00:00:00'"
+    return f"CAST(-987654321987654 AS {kind.simpleString()})"
+
 
 def _run(writer, trigger_once: bool) -> StreamingQuery:
     query = (writer.trigger(availableNow=True) if trigger_once else writer).start()
