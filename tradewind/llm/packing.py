@@ -325,10 +325,16 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity: int = CAPACITY) -> DataFrame:
-    """Tokenize documents and pack them into sequences of at most ``capacity`` tokens."""
-    placed = pack_pieces(token_pieces(docs, tokenizer_path or default_tokenizer(), capacity), capacity)
-    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+def pack_documents(
+    docs: DataFrame, tokenizer_path: str | None = None, capacity: int = CAPACITY, keep_ids: bool = False
+) -> DataFrame:
+    """Tokenize documents and pack them into sequences of at most ``capacity`` tokens.
+
+    With ``keep_ids``, each piece has its token ids, and ``assemble_sequences`` joins them.
+    """
+    placed = pack_pieces(token_pieces(docs, tokenizer_path or default_tokenizer(), capacity, keep_ids), capacity)
+    columns = ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    return placed.select(*columns, *["ids"] * keep_ids)
 
 
 def pack_corpus(spark: SparkSession, source_dir: str) -> DataFrame:
