@@ -3,6 +3,11 @@
 Each stage is a function of ``(spark, docs, source_dir)``. Its result is written as
 Parquet and read again as the next stage's documents. All but the last return
 the columns of the documents table.
+
+Every stage takes odd rows as they come: a null or empty text is a document without
+words, which no stage rejects; documents with a null id are judged by none of the
+filters and stay; rows that share an id share their fate, and of rows equal in
+id and text one stays. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -29,10 +34,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of near duplicates."""
+    """Keep one document, that with the smallest id, of each group of near duplicates, and one of equal rows."""
     groups = jaccard_join.jaccard_components(docs)
     copies = groups.where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    # Texts are shuffled only where an id occurs twice at all.
+    repeated = not docs.groupBy("doc_id").count().where("count > 1").isEmpty()
+    return kept.dropDuplicates(["doc_id", "text"]) if repeated else kept
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -43,8 +51,8 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Pack the documents that are left into training sequences."""
-    return packing.pack_documents(docs)
+    """Pack the documents that are left into training sequences, with their token ids."""
+    return packing.pack_documents(docs, keep_ids=True)
 
 
 STAGES = [
