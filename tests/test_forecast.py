@@ -66,7 +66,7 @@ def test_purchase_model_equals_simulation():
     last = (bought[:, :months] * np.arange(1, months + 1)).max(axis=1)
     for x, t in ((0, 0), (1, 2), (2, 5), (3, 4)):
         who = (returns == x) & (last == t)
-        history = [np.array([float(v)]) for v in (x, t, months)]
+        history = [np.array([v]) for v in (x, t, months)]
         # The model knows which months had the purchases, of which there are several choices.
         ways = 1 if x == 0 else len(set(map(tuple, bought[who][:, :months].tolist())))
         assert forecast.history_likelihood(p, *history)[0] * ways == pytest.approx(who.mean(), rel=0.05)

@@ -141,11 +141,14 @@ def purchase_histories(shop_orders: DataFrame, buyers: DataFrame, order_payments
     )
 
 
-_log_gamma = np.vectorize(math.lgamma, otypes=[float])
+class _LogBeta:
+    """``log B(a + x, b + y)`` for whole numbers x and y, from tables of the few values that occur."""
 
+    def __init__(self, a: float, b: float, most: int):
+        self._a, self._b, self._both = (np.array([math.lgamma(v + i) for i in range(2 * most + 1)]) for v in (a, b, a + b))
 
-def _log_beta(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return _log_gamma(a) + _log_gamma(b) - _log_gamma(a + b)
+    def __call__(self, x: np.ndarray | int, y: np.ndarray | int) -> np.ndarray:
+        return self._a[x] + self._b[y] - self._both[x + y]
 
 
 def history_likelihood(p: np.ndarray, returns: np.ndarray, last: np.ndarray, months: np.ndarray) -> np.ndarray:
@@ -153,21 +156,22 @@ def history_likelihood(p: np.ndarray, returns: np.ndarray, last: np.ndarray, mon
 
     Both chances differ between people, by beta laws with the parameters ``p``.
     """
-    a, b, c, d = p
-    base = _log_beta(a, b) + _log_beta(c, d)
-    out = np.exp(_log_beta(a + returns, b + months - returns) + _log_beta(c, d + months) - base)
+    most = int(months.max(initial=0)) + 1
+    buys, leaves = _LogBeta(p[0], p[1], most), _LogBeta(p[2], p[3], most)
+    base = buys(0, 0) + leaves(0, 0)
+    out = np.exp(buys(returns, months - returns) + leaves(0, months) - base)
     for i in range(int((months - last).max(initial=0))):
-        gone = np.exp(_log_beta(a + returns, b + last - returns + i) + _log_beta(c + 1, d + last + i) - base)
-        out = out + np.where(i < months - last, gone, 0.0)
+        here = np.flatnonzero(i < months - last)
+        out[here] += np.exp(buys(returns[here], last[here] - returns[here] + i) + leaves(1, last[here] + i) - base)
     return out
 
 
 def expected_returns(p: np.ndarray, returns: np.ndarray, last: np.ndarray, months: np.ndarray, ahead: int) -> np.ndarray:
     """Purchase months to expect among the next ``ahead``, by adding up the chance of each."""
-    a, b, c, d = p
-    base = _log_beta(a, b) + _log_beta(c, d)
-    buys = _log_beta(a + returns + 1, b + months - returns)
-    stays = sum(np.exp(_log_beta(c, d + months + i) + buys - base) for i in range(1, ahead + 1))
+    most = int(months.max(initial=0)) + ahead + 1
+    buys, leaves = _LogBeta(p[0], p[1], most), _LogBeta(p[2], p[3], most)
+    again = buys(returns + 1, months - returns) - buys(0, 0) - leaves(0, 0)
+    stays = sum(np.exp(leaves(0, months + i) + again) for i in range(1, ahead + 1))
     return stays / history_likelihood(p, returns, last, months)
 
 
@@ -206,7 +210,7 @@ def customer_lifetime_value(histories: DataFrame, ahead: int = HORIZON) -> DataF
     if not len(counts):
         usual, lean, rates = 0.0, 1.0, np.zeros(0)
     else:
-        known = [counts[c].to_numpy(dtype=float) for c in triple]
+        known = [counts[c].to_numpy(dtype=int) for c in triple]
         people = counts["people"].to_numpy(dtype=float)
         p = _climb(lambda p: float(people @ np.log(np.maximum(history_likelihood(p, *known), 1e-300))), np.array([0.5, 5.0, 0.5, 5.0]))
         rates = expected_returns(p, *known, ahead)
