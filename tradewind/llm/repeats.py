@@ -13,11 +13,16 @@ anchor: suffixes in order with the common prefix of neighbours. A stack scan
 turns it into the tree of common-prefix intervals. The members of an interval
 share its prefix to the right; how far two of them also agree to the left
 tells which strings are repeated. All members are taken, not only neighbours.
+
+An anchor in very many different surroundings, such as a line that is common to a
+third of all documents, is no group for one task. Its strings are grouped again
+by longer parts of them, until every group is small or holds equal strings only.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +32,13 @@ from pyspark.sql import functions as F
 from tradewind.llm.idfilter import IdFilter
 from tradewind.llm.jaccard_join import grouped
 from tradewind.llm.tables import documents, text_or_empty
-from tradewind.llm.textarrays import Prefix, blocks, signed, small
+from tradewind.llm.textarrays import Prefix, blocks, mix, signed, small
 
 LENGTH = 400
 _SEED = 128
-_SORTED_TOGETHER = 1500  # surroundings of one anchor; larger groups are counted string by string
+_SORTED_TOGETHER = 1500  # surroundings sorted in one task; larger groups are split by more of their bytes
+_CELLS = 8  # parts that a surrounding is split into each time
+_FOUND = "seed bigint, around bigint, row bigint, at bigint, low bigint, high bigint"
 
 
 def _lowest(values: np.ndarray, width: int) -> np.ndarray:
@@ -147,22 +154,33 @@ def _edges(surroundings: DataFrame, length: int) -> DataFrame:
     )
 
 
-def _counted(surroundings: DataFrame, length: int) -> DataFrame:
-    """The same for anchors with too many surroundings to sort: every string is hashed and counted."""
+def _split(surroundings: DataFrame, length: int, width: int) -> DataFrame:
+    """Smaller groups for anchors with many surroundings, in the columns that ``find`` returns.
 
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, low, body in zip(*[batch.column(c).to_pylist() for c in ("row", "low", "body")], strict=True):
-                hashes = Prefix(np.frombuffer(body, dtype=np.uint8)).windows(length)
-                start = np.arange(len(hashes)) + low
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(signed(hashes)), pa.array(np.full(len(hashes), row)), pa.array(start)],
-                    ["string", "row", "start"],
-                )
+    The strings of a surrounding are dealt into cells by how far before the anchor
+    they start, ``width`` to a cell. All strings of a cell share a core, the bytes
+    that each of them covers, and the core becomes the new ``seed``. Equal strings lie
+    in the same cell and have equal cores, so they still meet.
+    """
 
-    each = surroundings.mapInArrow(strings, "string bigint, row bigint, start bigint")
-    twice = each.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("string")
-    return each.join(twice, "string").select("row", "start", (F.col("start") + length).alias("end"))
+    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["seed", "around", "row", "at", "low", "high"]
+        for batch in batches:
+            parts = []
+            for row, at, low, high, body in zip(*[batch.column(c).to_pylist() for c in (*names[2:], "body")], strict=True):
+                prefix = Prefix(np.frombuffer(body, dtype=np.uint8))
+                cell = np.arange((at - high) // width, (at - low) // width + 1)
+                core = at - low - cell * width
+                seed = prefix.substrings(core, core + length - width + 1) ^ mix(cell.astype(np.uint64))
+                start = np.maximum(core - width + 1, 0)
+                last = np.minimum(core, high - low)
+                around = prefix.substrings(start, last + length)
+                same = np.ones_like(cell)
+                parts.append([signed(seed), signed(around), row * same, at * same, start + low, last + low])
+            if parts:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts, strict=True)], names)
+
+    return surroundings.mapInArrow(cells, _FOUND)
 
 
 def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -192,20 +210,7 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
 
     once = texts.mapInArrow(find(None), "seed bigint")
     repeated = once.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("seed").checkpoint()
-    schema = "seed bigint, around bigint, row bigint, at bigint, low bigint, high bigint"
-    found = texts.mapInArrow(find(IdFilter.of(repeated, "seed")), schema).join(repeated, "seed").checkpoint()
-
-    kinds = found.groupBy("seed", "around").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(F.struct("row", "at", "low", "high")).alias("one")
-    )
-    whole = found.join(kinds.where("copies > 1").select("seed", "around"), ["seed", "around"]).select(
-        "row", F.col("low").alias("start"), (F.col("high") + length).alias("end")
-    )
-
-    # Anchors with different surroundings: one example of each is cut from its text.
-    mixed = kinds.groupBy("seed").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
-    examples = kinds.join(mixed, "seed").select("seed", "copies", "kinds", "one.*").checkpoint()
-    places = examples.groupBy("row").agg(F.collect_list(F.struct("seed", "copies", "kinds", "at", "low", "high")).alias("places"))
+    found = texts.mapInArrow(find(IdFilter.of(repeated, "seed")), _FOUND).join(repeated, "seed").checkpoint()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["seed", "copies", "kinds", "at", "low", "high"]
@@ -218,15 +223,33 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
                     [*columns, pa.array([row] * len(places), pa.int64()), body], [*names, "row", "body"]
                 )
 
-    bodies = (
-        _texts_of(texts, places)
-        .join(places, "row")
-        .mapInArrow(cut, "seed bigint, copies bigint, kinds bigint, at bigint, low bigint, high bigint, row bigint, body binary")
-    )
-    edges = _edges(bodies.where(F.col("kinds") <= _SORTED_TOGETHER), length)
-    if not mixed.where(F.col("kinds") > _SORTED_TOGETHER).isEmpty():
-        edges = edges.unionByName(_counted(bodies.where(F.col("kinds") > _SORTED_TOGETHER), length))
-    return whole.unionByName(edges).groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    width, spans = length - _SEED + 1, []
+    while True:
+        kinds = found.groupBy("seed", "around").agg(
+            F.count(F.lit(1)).alias("copies"), F.min(F.struct("row", "at", "low", "high")).alias("one")
+        )
+        whole = found.join(kinds.where("copies > 1").select("seed", "around"), ["seed", "around"])
+        spans.append(whole.select("row", F.col("low").alias("start"), (F.col("high") + length).alias("end")))
+
+        # Anchors with different surroundings: one example of each is cut from its text.
+        mixed = kinds.groupBy("seed").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
+        examples = kinds.join(mixed, "seed").select("seed", "copies", "kinds", "one.*").checkpoint()
+        places = examples.groupBy("row").agg(
+            F.collect_list(F.struct("seed", "copies", "kinds", "at", "low", "high")).alias("places")
+        )
+        bodies = (
+            _texts_of(texts, places)
+            .join(places, "row")
+            .mapInArrow(cut, "seed bigint, copies bigint, kinds bigint, at bigint, low bigint, high bigint, row bigint, body binary")
+        )
+        large = F.col("kinds") > _SORTED_TOGETHER
+        spans.append(_edges(bodies.where(~large), length))
+        if examples.where(large).isEmpty():
+            break
+        # With one string to a cell, a group holds equal strings only; so this ends.
+        width = -(-width // _CELLS)
+        found = _split(bodies.where(large), length, width).checkpoint()
+    return reduce(DataFrame.unionByName, spans).groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
 def _texts_of(texts: DataFrame, rows: DataFrame) -> DataFrame:
