@@ -155,3 +155,18 @@ def test_layers_listing_skips_views(spark, root):
     assert got["only_table"] == 2 and "only_view" not in got and "scratch_view" not in got
     spark.sql("DROP VIEW raw.only_view")
     spark.sql("DROP TABLE raw.only_table")
+
+
+def test_batches_without_items_leave_the_fact_empty_until_some_arrive(spark, sf0001, tmp_path):
+    from tradewind.plans.warehouse import merge_batch, read_fact
+
+    names = ("shop_orders", "order_items", "buyers", "order_reviews", "order_payments")
+    tables = {t: spark.read.parquet(f"{sf0001}/{t}.parquet") for t in names}
+    state = str(tmp_path)
+    assert merge_batch(spark, "no-items", tables | {"order_items": tables["order_items"].limit(0)}, state)
+    with pytest.raises(ValueError, match="no committed rows"):
+        read_fact(spark, state)
+    assert merge_batch(spark, "items", tables, state)
+    sold = tables["order_items"].join(tables["shop_orders"], "order_id", "left_semi").select("order_id").distinct()
+    known = tables["shop_orders"].join(tables["buyers"], "customer_id", "left_semi").select("order_id")
+    assert read_fact(spark, state).select("order_id").distinct().count() == sold.join(known, "order_id", "left_semi").count()

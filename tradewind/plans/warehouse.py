@@ -14,6 +14,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tradewind.functions.timeparse import MILESTONES, parse_milestone
 from tradewind.plans import customers, model, quality, sales
@@ -199,29 +200,28 @@ def merge_batch(spark: SparkSession, batch_id: str, batch: Mapping[str, DataFram
     the batch was applied.
     """
     commits = f"{state_dir}/commits"
-    if _exists(spark, f"{commits}/{batch_id}"):
+    if _read_commits(spark, f"{commits}/{batch_id}") is not None:
         return False
     fresh = model.fact_item_grain(
         batch["order_items"], batch["shop_orders"], batch["buyers"], batch["order_reviews"], batch["order_payments"]
     )
     months = batch["shop_orders"].select("order_id", month_key("order_purchase_timestamp").alias(MONTH_KEY))
-    merged = fresh.join(months.dropDuplicates(["order_id"]), "order_id")
-    orders = batch["shop_orders"].select("order_id").distinct()
+    months = months.dropDuplicates(["order_id"])
+    merged = fresh.join(months, "order_id")
+    found = months.select(MONTH_KEY)
     number, folders = _latest_commit(spark, commits)
-    touched: set[str] = set()
-    if folders:
-        current = _read_months(spark, state_dir, folders)
-        # At most one row per month.
-        moved = current.join(orders, "order_id", "left_semi").select(MONTH_KEY)
-        touched = {r[0] for r in months.select(MONTH_KEY).union(moved).distinct().collect()}
-        kept = current.where(F.col(MONTH_KEY).isin(sorted(touched))).join(orders, "order_id", "left_anti")
+    current = _read_months(spark, state_dir, folders, merged.schema) if folders else None
+    if current is not None:
+        found = found.union(current.join(months, "order_id", "left_semi").select(MONTH_KEY))
+    # At most one row per month.
+    touched = sorted(r[0] for r in found.distinct().collect())
+    if current is not None:
+        kept = current.where(F.col(MONTH_KEY).isin(touched)).join(months, "order_id", "left_anti")
         merged = kept.unionByName(merged)
     folder = f"{batch_id}-{uuid.uuid4().hex}"
-    path = f"{state_dir}/data/written={folder}"
-    merged.write.partitionBy(MONTH_KEY).parquet(path)
-    written = {r[0] for r in spark.read.parquet(path).select(MONTH_KEY).distinct().collect()} if _exists(spark, path) else set()
-    now = {m: f for m, f in folders.items() if m not in touched} | {m: folder for m in written}
-    rows = [(number + 1, m, f) for m, f in now.items()] or [(number + 1, None, None)]
+    merged.write.partitionBy(MONTH_KEY).parquet(f"{state_dir}/data/written={folder}")
+    # A touched month without rows has no files in the folder, and reads as empty.
+    rows = [(number + 1, m, f) for m, f in (folders | dict.fromkeys(touched, folder)).items()] or [(number + 1, None, None)]
     spark.createDataFrame(rows, _COMMIT).coalesce(1).write.mode("overwrite").parquet(f"{commits}/{batch_id}")
     return True
 
@@ -229,30 +229,31 @@ def merge_batch(spark: SparkSession, batch_id: str, batch: Mapping[str, DataFram
 _COMMIT = "number bigint, month string, folder string"
 
 
+def _read_commits(spark: SparkSession, path: str) -> DataFrame | None:
+    """The commits under a path, or None where there are none; looks at no file's content yet."""
+    try:
+        return spark.read.schema(_COMMIT).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def _latest_commit(spark: SparkSession, commits: str) -> tuple[int, dict[str, str]]:
     """Number of the last commit and the folder of each month."""
-    if not _exists(spark, f"{commits}/*"):
+    rows = _read_commits(spark, f"{commits}/*")
+    if rows is None:
         return 0, {}
-    rows = spark.read.schema(_COMMIT).parquet(f"{commits}/*")
-    last = rows.agg(F.max("number")).first()[0] or 0
-    return last, {r["month"]: r["folder"] for r in rows.where(F.col("number") == last).collect() if r["month"]}
+    months = F.collect_list(F.struct("month", "folder")).alias("months")
+    last = rows.groupBy("number").agg(months).orderBy(F.desc("number")).first()
+    return (last["number"], {m["month"]: m["folder"] for m in last["months"] if m["month"]}) if last else (0, {})
 
 
-def _read_months(spark: SparkSession, state_dir: str, folders: Mapping[str, str]) -> DataFrame:
+def _read_months(spark: SparkSession, state_dir: str, folders: Mapping[str, str], schema: StructType | None = None) -> DataFrame:
     """The committed folder of each month; other folders are pruned by their names."""
     current = F.concat_ws("/", "written", MONTH_KEY).isin([f"{f}/{m}" for m, f in sorted(folders.items())])
-    return spark.read.parquet(f"{state_dir}/data").where(current).drop("written")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path)
-        return True
-    except AnalysisException as err:
-        condition = err.getCondition() if hasattr(err, "getCondition") else err.getErrorClass()
-        if condition in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return False
-        raise
+    reader = spark.read.schema(StructType([*schema, StructField("written", StringType())])) if schema else spark.read
+    return reader.parquet(f"{state_dir}/data").where(current).drop("written")
 
 
 def refresh_fact(spark: SparkSession, batches: Iterable[tuple[str, Mapping[str, DataFrame]]], state_dir: str) -> DataFrame:
@@ -265,6 +266,10 @@ def refresh_fact(spark: SparkSession, batches: Iterable[tuple[str, Mapping[str,
 def read_fact(spark: SparkSession, state_dir: str) -> DataFrame:
     """The merged fact with the published 19 columns."""
     _, folders = _latest_commit(spark, f"{state_dir}/commits")
-    if not folders:
-        raise ValueError(f"no committed rows under {state_dir}")
-    return _read_months(spark, state_dir, folders).select(*model.FACT_COLUMNS)
+    try:
+        if folders:
+            return _read_months(spark, state_dir, folders).select(*model.FACT_COLUMNS)
+    except AnalysisException as err:
+        if err.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+    raise ValueError(f"no committed rows under {state_dir}")
