@@ -10,53 +10,68 @@ from tradewind.plans.model import DIM_PRODUCTS_CTE, FACT_ITEM_GRAIN_CTE
 
 PERIODS = ("month", "year", "all")
 _ACTIVE_DAYS = 365
+_ITEMS_PER_TASK = 200_000
 
 
-def dashboard_sales_cube(fact: DataFrame, products_dim: DataFrame) -> DataFrame:
+def dashboard_sales_cube(fact: DataFrame, products_dim: DataFrame, items: int = 0) -> DataFrame:
     """Items, orders, customers and revenue by period, category and state, at all twelve levels of detail.
 
-    Distinct counts can't be added up across groups, but they can within a
-    person: rows are dealt by person once, and each person's orders are counted
-    at every level where they lie. What is shuffled after that is one row per
-    group and task. All counts are exact.
+    Distinct counts can't be added up across groups. So rows are dealt by person
+    once, and each is marked at every level where it is the first of its person or
+    order. Marks are found by sorting, which needs far less memory than a table of
+    all persons and orders at all levels, and can be added up. What is shuffled
+    after that is one row per group and task. All counts are exact. ``items``, about
+    how many rows the fact has, sets the number of tasks, so that each stays small.
     """
+    tasks = max(fact.sparkSession.sparkContext.defaultParallelism, -(-items // _ITEMS_PER_TASK))
     category = products_dim.select("product_id", F.col("product_category_name_english").alias("category"))
-    rows = fact.join(category, "product_id", "left").select(
-        "customer_unique_id", "order_id", "order_date", "customer_state", F.coalesce("category", F.lit("unknown")).alias("category"), "item_total"
+    rows = (
+        fact.join(category, "product_id", "left")
+        .select("customer_unique_id", "order_id", "order_date", "customer_state", F.coalesce("category", F.lit("unknown")).alias("category"), "item_total")
+        .repartition(tasks, "customer_unique_id")
     )
 
-    def level(period: str, all_categories: bool, all_states: bool) -> Column:
-        start = F.lit(None).cast("date") if period == "all" else F.trunc("order_date", period)
-        return F.struct(
-            F.lit(period).alias("period_type"),
-            start.alias("period_start"),
-            F.lit(all_categories).alias("all_categories"),
-            (F.lit(None).cast("string") if all_categories else F.col("category")).alias("category"),
-            F.lit(all_states).alias("all_states"),
-            (F.lit(None).cast("string") if all_states else F.col("customer_state")).alias("customer_state"),
-        )
-
-    levels = F.array(*[level(p, c, s) for p in PERIODS for c in (False, True) for s in (False, True)])
-    per_order = (
-        rows.repartition("customer_unique_id")
-        .groupBy("customer_unique_id", "order_id", "order_date", "customer_state", "category")
-        .agg(F.count(F.lit(1)).alias("items"), F.sum("item_total").alias("revenue"))
-        .select("customer_unique_id", "order_id", "items", "revenue", F.explode(levels).alias("level"))
-        .groupBy("customer_unique_id", "order_id", "level")
-        .agg(F.sum("items").alias("items"), F.sum("revenue").alias("revenue"))
-    )
-    per_person = per_order.groupBy("customer_unique_id", "level").agg(
-        F.sum("items").alias("items"), F.count("order_id").alias("orders"), F.sum("revenue").alias("revenue")
-    )
+    def start(period: str, date: str) -> Column:
+        return F.lit(None).cast("date") if period == "all" else F.trunc(date, period)
+
+    def periods_begun(*keys: str) -> Column:
+        """In how many of the row's periods, shortest first, none of its kind came before it."""
+        by_date = Window.partitionBy(*keys).orderBy("order_date")
+        before = F.lag("order_date").over(by_date)
+        begun = F.when(F.row_number().over(by_date) == 1, len(PERIODS))
+        for i in range(len(PERIODS) - 1, 0, -1):
+            period = PERIODS[i - 1]
+            begun = begun.when(~F.trunc("order_date", period).eqNullSafe(F.trunc(before, period)), i)
+        return begun.otherwise(0).cast("tinyint")
+
+    levels = []
+    for c, all_categories in enumerate((False, True)):
+        for s, all_states in enumerate((False, True)):
+            group = [*([] if all_categories else ["category"]), *([] if all_states else ["customer_state"])]
+            rows = rows.withColumn(f"order_{c}{s}", periods_begun("customer_unique_id", "order_id", *group))
+            rows = rows.withColumn(f"person_{c}{s}", periods_begun("customer_unique_id", *group))
+            for i, period in enumerate(PERIODS):
+                levels.append(
+                    F.struct(
+                        F.lit(period).alias("period_type"),
+                        start(period, "order_date").alias("period_start"),
+                        F.lit(all_categories).alias("all_categories"),
+                        (F.lit(None).cast("string") if all_categories else F.col("category")).alias("category"),
+                        F.lit(all_states).alias("all_states"),
+                        (F.lit(None).cast("string") if all_states else F.col("customer_state")).alias("customer_state"),
+                        ((F.col(f"order_{c}{s}") > i) & F.col("order_id").isNotNull()).alias("new_order"),
+                        ((F.col(f"person_{c}{s}") > i) & F.col("customer_unique_id").isNotNull()).alias("new_person"),
+                    )
+                )
     return (
-        per_person.groupBy("level")
+        rows.select("item_total", F.inline(F.array(*levels)))
+        .groupBy("period_type", "period_start", "all_categories", "category", "all_states", "customer_state")
         .agg(
-            F.sum("items").alias("items"),
-            F.sum("orders").alias("orders"),
-            F.count("customer_unique_id").alias("customers"),
-            F.sum("revenue").cast(MONEY).alias("revenue"),
+            F.count(F.lit(1)).alias("items"),
+            F.count_if("new_order").alias("orders"),
+            F.count_if("new_person").alias("customers"),
+            F.sum("item_total").cast(MONEY).alias("revenue"),
         )
-        .select("level.*", "items", "orders", "customers", "revenue")
     )
 
 
