@@ -52,3 +52,15 @@ def normalize(rows) -> list[tuple]:
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in df.collect()]
+
+
+def counted(df):
+    """``(table, counter)``: the same rows, and how many of them have been read so far."""
+    seen = df.sparkSession.sparkContext.accumulator(0)
+
+    def work(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(work, df.schema), seen

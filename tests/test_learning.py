@@ -4,7 +4,9 @@ import os
 
 from pyspark.sql import functions as F
 
+from tests.compare import counted
 from tradewind import jobs
+from tradewind.plans import learning
 from tradewind.plans.learning import is_held_out, review_examples
 from tradewind.sources.marketplace import Marketplace
 
@@ -35,3 +37,11 @@ def test_clusters_cover_every_person(spark, sf0001):
     assert sizes == counts
     ranks = sorted(r.value_rank for r in got.select("value_rank").distinct().collect())
     assert ranks == list(range(1, len(ranks) + 1))
+
+
+def test_clusters_read_the_metrics_once(spark):
+    rows = [(f"p{i}", i % 90, i % 4 + 1, float(i % 50)) for i in range(200)] + [("none", None, 1, None)]
+    metrics, seen = counted(spark.createDataFrame(rows, "customer_unique_id string, recency_days bigint, frequency bigint, monetary double"))
+    got = learning.rfm_cluster_segments(metrics, k=3).collect()
+    assert len(got) == len(rows) and sum(r["cluster"] is None for r in got) == 1
+    assert seen.value == len(rows)
