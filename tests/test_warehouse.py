@@ -170,3 +170,18 @@ def test_batches_without_items_leave_the_fact_empty_until_some_arrive(spark, sf0
     sold = tables["order_items"].join(tables["shop_orders"], "order_id", "left_semi").select("order_id").distinct()
     known = tables["shop_orders"].join(tables["buyers"], "customer_id", "left_semi").select("order_id")
     assert read_fact(spark, state).select("order_id").distinct().count() == sold.join(known, "order_id", "left_semi").count()
+
+
+def test_orders_of_a_batch_are_found_without_shuffling_the_fact(spark):
+    from tradewind.plans.warehouse import _months_of_orders
+
+    fact = spark.createDataFrame([("a", "m1"), ("b", "m2"), ("b", "m2"), ("c", "m3")], "order_id string, order_month string")
+    batch = spark.createDataFrame([("b",), ("c",), ("d",)], "order_id string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if both tables were large
+    try:
+        found = _months_of_orders(fact, batch)
+        assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r[0] for r in found.collect()) == ["m2", "m2", "m3"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

@@ -179,6 +179,7 @@ WHERE raw_value IS NOT NULL AND NOT (
 
 MONTH_KEY = "order_month"
 NO_MONTH = "none"
+_BROADCAST_ORDERS = 5_000_000  # a larger batch is joined with the fact by a shuffle
 
 
 def month_key(ts_col: str) -> Column:
@@ -208,14 +209,14 @@ def merge_batch(spark: SparkSession, batch_id: str, batch: Mapping[str, DataFram
     months = batch["shop_orders"].select("order_id", month_key("order_purchase_timestamp").alias(MONTH_KEY))
     months = months.dropDuplicates(["order_id"])
     merged = fresh.join(months, "order_id")
-    found = months.select(MONTH_KEY)
+    found = batch["shop_orders"].select(month_key("order_purchase_timestamp").alias(MONTH_KEY))
     number, folders = _latest_commit(spark, commits)
     current = _read_months(spark, state_dir, folders, merged.schema) if folders else None
     if current is not None:
-        found = found.union(current.join(months, "order_id", "left_semi").select(MONTH_KEY))
+        found = found.union(_months_of_orders(current, batch["shop_orders"]))
     # At most one row per month.
     touched = sorted(r[0] for r in found.distinct().collect())
-    if current is not None:
+    if not folders.keys().isdisjoint(touched):
         kept = current.where(F.col(MONTH_KEY).isin(touched)).join(months, "order_id", "left_anti")
         merged = kept.unionByName(merged)
     folder = f"{batch_id}-{uuid.uuid4().hex}"
@@ -226,6 +227,17 @@ def merge_batch(spark: SparkSession, batch_id: str, batch: Mapping[str, DataFram
     return True
 
 
+def _months_of_orders(fact: DataFrame, shop_orders: DataFrame) -> DataFrame:
+    """Months of the fact rows that belong to a batch's orders.
+
+    Hashes of the batch's ids are sent to the fact, so that the fact isn't shuffled
+    for every batch. Two ids with the same hash only add a month to be rewritten.
+    """
+    ids = shop_orders.select(F.xxhash64("order_id").alias("id"))
+    ids = F.broadcast(ids) if ids.count() <= _BROADCAST_ORDERS else ids
+    return fact.select(MONTH_KEY, F.xxhash64("order_id").alias("id")).join(ids, "id", "left_semi").select(MONTH_KEY)
+
+
 _COMMIT = "number bigint, month string, folder string"
 
 
