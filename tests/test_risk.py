@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import counted
 from tests.conftest import data_root
 from tradewind import jobs
 from tradewind.plans import risk
@@ -57,3 +58,10 @@ def test_odd_rows_and_no_past(spark, folder, tmp_path):
     m = Marketplace(spark, source)
     first = risk.late_delivery_risk(m.shop_orders, m.order_items, m.buyers, m.sellers, dt.date(2000, 1, 1), str(tmp_path))
     assert {r["late_probability"] for r in first.collect()} == {0.5}
+
+
+def test_orders_are_read_once(spark, sf0001, tmp_path):
+    m = Marketplace(spark, sf0001)
+    orders, seen = counted(m.shop_orders)
+    assert risk.late_delivery_risk(orders, m.order_items, m.buyers, m.sellers, jobs.RISK_FROM, str(tmp_path)).count() > 0
+    assert seen.value == m.shop_orders.count()

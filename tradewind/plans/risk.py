@@ -153,7 +153,8 @@ def late_delivery_risk(
     purchase time or estimate are left out. Without an earlier late and an
     earlier punctual order in both halves, every order gets the late share so far.
     """
-    parts = orders_at_purchase(shop_orders, order_items, buyers, sellers)
+    # Histories, their days and the features all read it.
+    parts = orders_at_purchase(shop_orders, order_items, buyers, sellers).checkpoint()
     past = F.col("day") < F.lit(score_from)
     half = F.pmod(F.xxhash64("order_id"), F.lit(2)).cast("int")
     outcomes = parts.where(past & F.col("is_late").isNotNull()).select("order_id", "is_late", half.alias("half")).distinct()
