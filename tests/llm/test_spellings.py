@@ -37,7 +37,7 @@ def test_equals_comparing_all_words(spark, queries, monkeypatch):
     rng = np.random.default_rng(queries)
     # Made-up words over few letters, so that many are near each other.
     words = {"".join(rng.choice(list("abÀé"), rng.integers(6, 12))) for _ in range(500)}
-    words |= {w[:i] + c + w[i:] for w in list(words)[:60] for i, c in [(3, w[3]), (len(w) // 2, "a"), (0, "b")]}
+    words |= {w[:i] + c + w[i:] for w in sorted(words)[:60] for i, c in [(3, w[3]), (len(w) // 2, "a"), (0, "b")]}
     texts = [" ".join([w] * int(5 ** rng.uniform(0.8, 4))) for w in sorted(words)]
     texts += [None, "", "-", "Straßen straßen STRAßen strassen " * 5, "hyphen-ation " * 9, "x" * 50_000 + ("." + "x" * 50_000) * 5]
     docs = spark.createDataFrame([(t, 1) for t in texts], "text string, n int").repartition(5)
